@@ -113,6 +113,30 @@ FROM h WHERE h.sold_at >= TIMESTAMP '2026-04-15 00:00:00' AND h.is_sistema = 0 A
   AND (SELECT min(odds) FROM l x WHERE x.k = h.k) >= 1.5 AND stake >= 5"""
 
 
+REPORT_LABELS = [
+    "id_ticket", "num_conto", "cf", "nome_commerciale", "data_ora_vend", "Mercato", "Importo Giocato",
+    "Importo Vincita Potenziale",
+]
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact-combo ticket report rendered as its CSV lines (and written as one UTF-8 file).
+
+    Returns ``(line_no, line)``: line 1 is the header preceded by the
+    byte-order mark, then one line per ticket ordered by customer and id.
+    """
+    from schedina.sources.csv_export import csv_lines, write_report_csv
+    from schedina.sources.storage import fresh_dir
+
+    r = C.exact_combo(_tables(spark, folder), EXACT_COMBO)
+    rows = r.qualified.select(
+        "id_ticket", "num_conto", "cf", "nome_commerciale", "data_ora_vend", "mercato", *C.MONEY
+    )
+    lines = csv_lines(spark, rows, [F.col("cf"), F.col("id_ticket")], REPORT_LABELS)
+    write_report_csv(lines, fresh_dir(spark, "exact_combo_report"))
+    return lines
+
+
 # ---------------------------------------------------------------- single live
 
 

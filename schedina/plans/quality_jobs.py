@@ -11,7 +11,9 @@ from schedina.operators.headers import duplicate_headers, normalized_tickets
 from schedina.operators.legs import normalized_legs
 from schedina.plans.sqlparts import LEGS, clean as sql_clean, eur, sold_at
 from schedina.sources.schemas import LEG_COLUMNS, TICKET_COLUMNS
-from schedina.sources.tables import MissingColumnsError, read_legs, read_tickets, table_path
+from schedina.sources.ingest import ingest
+from schedina.sources.storage import fresh_dir
+from schedina.sources.tables import BettingTables, MissingColumnsError, read_legs, read_tickets, table_path
 
 # ---------------------------------------------------------------- normalised views
 
@@ -173,3 +175,24 @@ MARKET_NAME_VARIANTS_SQL = r"""WITH m AS (
                         '[\s\pZ]+', ' ', 'g') AS market, des_scom FROM ticket_legs)
 SELECT market, count(DISTINCT des_scom) AS n_variants, count(*) AS n_legs FROM m WHERE market <> ''
 GROUP BY market HAVING count(DISTINCT des_scom) >= 2"""
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def betting_data_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and clean the raw inputs, write clean tables and the quarantine, return clean tickets.
+
+    Output goes to a new folder under the shared work folder on every run.
+    """
+    return ingest(spark, BettingTables.load(spark, folder), fresh_dir(spark, "ingest")).tickets
+
+
+BETTING_DATA_INGEST_SQL = f"""WITH hv AS (SELECT DISTINCT * FROM tickets),
+hk AS (SELECT {sql_clean('id_ticket')} AS k FROM hv GROUP BY 1 HAVING count(*) = 1),
+c AS (SELECT {sql_clean('id_ticket')} AS k, count(*) AS n FROM ticket_legs GROUP BY 1)
+SELECT hk.k AS id_ticket, {sql_clean('num_conto')} AS num_conto, {sql_clean('cf')} AS cf,
+  {sql_clean('nome_commerciale')} AS nome_commerciale, num_eventi, {sql_clean('des_stato')} AS des_stato, is_sistema,
+  {sql_clean('data_ora_vend')} AS data_ora_vend, {sold_at()} AS sold_at, {eur('importo_pagato_eur')} AS importo_giocato,
+  {eur('importo_vincita_eur')} AS importo_vincita_potenziale, coalesce(c.n, 0) AS n_legs
+FROM hv JOIN hk ON {sql_clean('hv.id_ticket')} = hk.k LEFT JOIN c ON c.k = hk.k"""
