@@ -12,9 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex: (?U) makes \s match every Unicode white-space character.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
+# White space as Python's str.isspace() defines it: ASCII controls \t-\r and \x1c-\x1f, the
+# space, and the Unicode space and separator characters (all within the first 0x3001 code points).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+_NON_SPACE_WS = "".join(ch for ch in WHITESPACE if ch != " ")
+_CLASS = "[" + WHITESPACE + "]"
+_OUTER_SPACE = f"^{_CLASS}+|{_CLASS}+$"
+_INNER_SPACE = f"{_CLASS}+"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,8 +26,16 @@ def _col(c: str | Column) -> Column:
 
 
 def clean(c: str | Column) -> Column:
-    """NULL becomes '', outer white space is removed, case is kept."""
-    return F.regexp_replace(F.coalesce(_col(c).cast("string"), F.lit("")), _OUTER_SPACE, "")
+    """NULL becomes '', outer white space is removed, case is kept.
+
+    Plain spaces are removed by ``trim`` (a byte scan); the regular
+    expression runs only on the rare values that still start or end with
+    another white-space character, such as a tab or a no-break space.
+    """
+    t = F.trim(F.coalesce(_col(c).cast("string"), F.lit("")))
+    ws = F.lit(_NON_SPACE_WS)
+    edge = (F.instr(ws, F.substring(t, 1, 1)) + F.instr(ws, F.substring(t, -1, 1))) > 0
+    return F.when((F.length(t) > 0) & edge, F.regexp_replace(t, _OUTER_SPACE, "")).otherwise(t)
 
 
 def norm(c: str | Column) -> Column:

@@ -16,25 +16,40 @@ from pyspark.sql import functions as F
 from schedina.functions.text import clean
 
 SALE_TIME_FORMAT = "yyyyMMdd HH:mm:ss"
-_SHAPE = r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _has_shape(s: Column) -> Column:
+    """``s`` is 14 ASCII digits laid out as yyyyMMdd HH:mm:ss (checked without a regular expression)."""
+    return (F.length(s) == 17) & (F.translate(s, "0123456789", "") == F.lit(" ::")) & (
+        F.substring(s, 9, 4) == F.concat(F.lit(" "), F.substring(s, 10, 2), F.lit(":"))
+    )
 
 
 def is_sale_time_text(c: str | Column) -> Column:
     """True when the cleaned text has the exact sale-time shape."""
-    return clean(c).rlike(_SHAPE)
+    return _has_shape(clean(c))
 
 
 def parse_sale_time(c: str | Column) -> Column:
-    """Cleaned sale-time text as ``timestamp_ntz``, NULL when unreadable."""
+    """Cleaned sale-time text as ``timestamp_ntz``, NULL when unreadable.
+
+    A 17-character value is parsed with an explicit +0000 offset, so the
+    session time zone (and its daylight-saving gaps) cannot shift it; the
+    instant is then turned into the same wall-clock time without a zone.
+    Anything shorter or longer cannot have the two-digit-field shape.
+    """
     s = clean(c)
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyyMMdd HH:mm:ss Z"))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.when(F.length(s) == 17, wall)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _SHAPE, i).cast("int")
 
-    return F.when(
-        s.rlike(_SHAPE),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)")),
-    )
+def ntz_literal(ts: _dt.datetime) -> Column:
+    """A wall-clock time as a ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def parse_cutoff(text: str) -> _dt.datetime:

@@ -7,6 +7,11 @@ shuffled once however many rules are switched on. Everything is built in:
 ``count_if``/``min``/``max``/``bit_or`` aggregate partially map-side;
 ``collect_list``/``collect_set`` are used only where an order-dependent or
 distinct result needs the (small, bounded) leg list of one ticket.
+
+Every measure takes an optional ``where``: a leg predicate restricting the
+measure to some legs (for example the legs a single-leg promotion
+considers). Several promotions with different leg filters can so share one
+aggregation instead of each filtering and shuffling the legs again.
 """
 
 from __future__ import annotations
@@ -20,22 +25,31 @@ from schedina.functions import product_in_order, round_half_up_3
 from schedina.operators.headers import KEY
 
 
-def n_legs() -> Column:
-    return F.count(F.lit(1))
+def _v(c: str | Column, where: Column | None) -> Column:
+    col = F.col(c) if isinstance(c, str) else c
+    return col if where is None else F.when(where, col)
+
+
+def _if(cond: Column, where: Column | None) -> Column:
+    return F.count_if(cond if where is None else (where & cond))
+
+
+def n_legs(where: Column | None = None) -> Column:
+    return F.count(F.lit(1)) if where is None else F.count_if(where)
 
 
-def count_outcome(code: str) -> Column:
-    return F.count_if(F.col("outcome") == F.lit(code))
+def count_outcome(code: str, where: Column | None = None) -> Column:
+    return _if(F.col("outcome") == F.lit(code), where)
 
 
-def min_odds() -> Column:
-    return F.min("odds")
+def min_odds(where: Column | None = None) -> Column:
+    return F.min(_v("odds", where))
 
 
-def combined_odds() -> Column:
+def combined_odds(where: Column | None = None) -> Column:
     """Product of leg odds in ascending order, rounded half up to 3 decimals; NULL if any odds are NULL."""
-    product = product_in_order(F.collect_list("odds"))
-    return round_half_up_3(F.when(F.count("quota") == F.count(F.lit(1)), product))
+    product = product_in_order(F.collect_list(_v("odds", where)))
+    return round_half_up_3(F.when(F.count(_v("quota", where)) == n_legs(where), product))
 
 
 def combined_odds_over(window) -> Column:
@@ -45,23 +59,23 @@ def combined_odds_over(window) -> Column:
     return round_half_up_3(F.when(complete, product))
 
 
-def count_in(column: str, values: Sequence[str]) -> Column:
-    return F.count_if(F.col(column).isin(list(values))) if values else F.lit(0).cast("bigint")
+def count_in(column: str, values: Sequence[str], where: Column | None = None) -> Column:
+    return _if(F.col(column).isin(list(values)), where) if values else F.lit(0).cast("bigint")
 
 
-def count_not_in(column: str, values: Sequence[str]) -> Column:
+def count_not_in(column: str, values: Sequence[str], where: Column | None = None) -> Column:
     if not values:
-        return F.count(F.lit(1))
-    return F.count_if(~F.col(column).isin(list(values)))
+        return n_legs(where)
+    return _if(~F.col(column).isin(list(values)), where)
 
 
-def event_set_mask(event_ids: Sequence[str]) -> Column:
+def event_set_mask(event_ids: Sequence[str], where: Column | None = None) -> Column:
     """Bit ``i`` set when some leg carries the i-th listed event (up to 62 events)."""
     if len(event_ids) > 62:
         raise ValueError("event sets are limited to 62 ids")
     pos = F.array_position(F.array(*[F.lit(e) for e in event_ids]), F.col("bid"))
     bit = F.when(pos > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), (pos - 1).cast("int")))
-    return F.coalesce(F.bit_or(bit), F.lit(0).cast("bigint"))
+    return F.coalesce(F.bit_or(_v(bit, where)), F.lit(0).cast("bigint"))
 
 
 def distinct_events() -> Column:
@@ -72,20 +86,20 @@ def distinct_markets() -> Column:
     return F.count_distinct(F.col("market"))
 
 
-def min_market() -> Column:
-    return F.min("market")
+def min_market(where: Column | None = None) -> Column:
+    return F.min(_v("market", where))
 
 
-def max_market() -> Column:
-    return F.max("market")
+def max_market(where: Column | None = None) -> Column:
+    return F.max(_v("market", where))
 
 
-def competition_list() -> Column:
+def competition_list(where: Column | None = None) -> Column:
     """Distinct non-blank competitions, comma-joined in ascending order; '' when none."""
-    return F.array_join(F.array_sort(F.collect_set(F.nullif(F.col("comp"), F.lit("")))), ",")
+    return F.array_join(F.array_sort(F.collect_set(_v(F.nullif(F.col("comp"), F.lit("")), where))), ",")
 
 
-def first_leg(with_competition: bool = False) -> Column:
+def first_leg(with_competition: bool = False, where: Column | None = None) -> Column:
     """The smallest leg by (competition,) event id, market, odds with NULL odds last.
 
     Returned as a struct holding that leg's market, odds and live flag.
@@ -98,7 +112,7 @@ def first_leg(with_competition: bool = False) -> Column:
         F.col("flg_live").alias("flg_live"),
     ]
     names = [f"_k{i}" for i in range(len(keys))]
-    return F.min(F.struct(*[k.alias(n) for k, n in zip(keys, names)], *payload))
+    return F.min(_v(F.struct(*[k.alias(n) for k, n in zip(keys, names)], *payload), where))
 
 
 def profile(prepared: DataFrame, measures: dict[str, Column], key: str = KEY) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from schedina.functions import cents_to_eur, norm, parse_cutoff, parse_sale_time
+from schedina.functions.timefmt import ntz_literal
 from schedina.functions.text import clean_list, norm_list
 from schedina.operators import profile as P
 
@@ -47,7 +48,7 @@ def sold_since(cutoff: str | _dt.datetime) -> Rule:
     """Readable sale time at or after the cutoff; no upper bound."""
     ts = parse_cutoff(cutoff) if isinstance(cutoff, str) else cutoff
     sold = parse_sale_time("data_ora_vend")
-    return Rule("sold_since", sold.isNotNull() & (sold >= F.lit(ts).cast("timestamp_ntz")))
+    return Rule("sold_since", sold.isNotNull() & (sold >= ntz_literal(ts)))
 
 
 def system_flag(value: int) -> Rule:
@@ -115,7 +116,34 @@ def leg_market_in(values: Sequence[str]) -> Column:
 # ---------------------------------------------------------------- ticket rules
 
 
-def exact_event_set(event_ids: Sequence[str]) -> Rule:
+@dataclass(frozen=True)
+class Scope:
+    """Where a ticket rule's measures live: a name prefix and an optional leg mask.
+
+    The default scope measures all legs under plain names. Promotions that
+    share one leg aggregation each get their own prefix, and a mask when
+    they only consider some legs.
+    """
+
+    prefix: str = ""
+    where: Column | None = None
+
+    def name(self, measure: str) -> str:
+        return f"{self.prefix}{measure}"
+
+    def col(self, measure: str) -> Column:
+        return F.col(self.name(measure))
+
+
+ALL_LEGS = Scope()
+
+
+def has_legs(scope: Scope = ALL_LEGS) -> Rule:
+    """At least one (considered) leg."""
+    return Rule("has_legs", scope.col("n_legs") > 0, {scope.name("n_legs"): P.n_legs(scope.where)})
+
+
+def exact_event_set(event_ids: Sequence[str], scope: Scope = ALL_LEGS) -> Rule:
     """Exactly n legs whose event ids are non-blank, pairwise distinct and equal to the set.
 
     With n legs, every leg in the set and all n bits of the set present, the
@@ -125,68 +153,77 @@ def exact_event_set(event_ids: Sequence[str]) -> Rule:
     n = len(ids)
     full = (1 << n) - 1
     cond = (
-        (F.col("n_legs") == F.lit(n))
-        & (F.col("n_in_event_set") == F.lit(n))
-        & (F.col("event_set_mask") == F.lit(full).cast("bigint"))
+        (scope.col("n_legs") == F.lit(n))
+        & (scope.col("n_in_event_set") == F.lit(n))
+        & (scope.col("event_set_mask") == F.lit(full).cast("bigint"))
     )
     return Rule(
         "exact_event_set",
         cond,
         {
-            "n_legs": P.n_legs(),
-            "n_in_event_set": P.count_in("bid", ids),
-            "event_set_mask": P.event_set_mask(ids),
+            scope.name("n_legs"): P.n_legs(scope.where),
+            scope.name("n_in_event_set"): P.count_in("bid", ids, scope.where),
+            scope.name("event_set_mask"): P.event_set_mask(ids, scope.where),
         },
     )
 
 
-def no_leg_with_outcome(outcome: str) -> Rule:
+def no_leg_with_outcome(outcome: str, scope: Scope = ALL_LEGS) -> Rule:
     code = outcome.strip().upper()
     return Rule(
         "no_leg_with_outcome",
-        F.col("n_excluded_outcome") == 0,
-        {"n_excluded_outcome": P.count_outcome(code)},
+        scope.col("n_excluded_outcome") == 0,
+        {scope.name("n_excluded_outcome"): P.count_outcome(code, scope.where)},
     )
 
 
-def all_legs_sport_in(sports: Sequence[str]) -> Rule:
+def all_legs_sport_in(sports: Sequence[str], scope: Scope = ALL_LEGS) -> Rule:
     xs = norm_list(sports)
-    return Rule("all_legs_sport_in", F.col("n_bad_sport") == 0, {"n_bad_sport": P.count_not_in("sport", xs)})
+    return Rule(
+        "all_legs_sport_in",
+        scope.col("n_bad_sport") == 0,
+        {scope.name("n_bad_sport"): P.count_not_in("sport", xs, scope.where)},
+    )
 
 
-def all_legs_competition_in(competitions: Sequence[str]) -> Rule:
+def all_legs_competition_in(competitions: Sequence[str], scope: Scope = ALL_LEGS) -> Rule:
     xs = norm_list(competitions)
     return Rule(
         "all_legs_competition_in",
-        F.col("n_bad_competition") == 0,
-        {"n_bad_competition": P.count_not_in("comp_norm", xs)},
+        scope.col("n_bad_competition") == 0,
+        {scope.name("n_bad_competition"): P.count_not_in("comp_norm", xs, scope.where)},
     )
 
 
-def single_market_in(markets: Sequence[str]) -> Rule:
+def single_market_in(markets: Sequence[str], scope: Scope = ALL_LEGS) -> Rule:
     """All legs share one cleaned market and it is listed (case-sensitive); '' is a market."""
     xs = clean_list(markets)
-    cond = (F.col("market_lo") == F.col("market_hi")) & F.col("market_hi").isin(list(xs))
-    return Rule("single_market_in", cond, {"market_lo": P.min_market(), "market_hi": P.max_market()})
+    cond = (scope.col("market_lo") == scope.col("market_hi")) & scope.col("market_hi").isin(list(xs))
+    return Rule(
+        "single_market_in",
+        cond,
+        {scope.name("market_lo"): P.min_market(scope.where), scope.name("market_hi"): P.max_market(scope.where)},
+    )
 
 
-def min_odds_all_legs(threshold: float) -> Rule:
+def min_odds_all_legs(threshold: float, scope: Scope = ALL_LEGS) -> Rule:
     """Lowest non-NULL leg odds at or above the threshold; all NULL fails."""
     return Rule(
         "min_odds_all_legs",
-        F.coalesce(F.col("min_odds") >= F.lit(float(threshold)), F.lit(False)),
-        {"min_odds": P.min_odds()},
+        F.coalesce(scope.col("min_odds") >= F.lit(float(threshold)), F.lit(False)),
+        {scope.name("min_odds"): P.min_odds(scope.where)},
     )
 
 
-def min_combined_odds(threshold: float) -> Rule:
+def min_combined_odds(threshold: float, scope: Scope = ALL_LEGS) -> Rule:
     """Rounded combined odds at or above the threshold; off at 0 or below; NULL fails."""
+    measures = {scope.name("quota_ticket"): P.combined_odds(scope.where)}
     if threshold is None or threshold <= 0:
-        return Rule("min_combined_odds", F.lit(True), {"quota_ticket": P.combined_odds()})
+        return Rule("min_combined_odds", F.lit(True), measures)
     return Rule(
         "min_combined_odds",
-        F.coalesce(F.col("quota_ticket") >= F.lit(float(threshold)), F.lit(False)),
-        {"quota_ticket": P.combined_odds()},
+        F.coalesce(scope.col("quota_ticket") >= F.lit(float(threshold)), F.lit(False)),
+        measures,
     )
 
 

@@ -509,32 +509,15 @@ def campaign_settings_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Run every valid promotion of the settings table over the same tickets and legs.
 
     The settings table is a handful of rows by design (one per promotion),
-    so it is read to the driver to build one plan per promotion; the ticket
-    and leg work stays distributed. Result: one row per (promotion,
+    so it is read to the driver to build the plan; the ticket and leg work
+    stays distributed and is shared: one header pass and one leg
+    aggregation serve every promotion. Result: one row per (promotion,
     qualifying ticket) with the ticket's account, customer, outlet and stake.
     """
     from schedina.plans.settings_jobs import valid_settings
 
-    t = _tables(spark, folder)
-    parts = []
-    for named in valid_settings(spark, folder):
-        r = C.RUNNERS[named.kind](t, named.settings)
-        parts.append(
-            r.qualified.select(
-                F.lit(named.campaign_id).alias("campaign_id"),
-                F.lit(named.kind).alias("kind"),
-                "id_ticket",
-                "num_conto",
-                "cf",
-                "nome_commerciale",
-                "sold_at",
-                "importo_giocato",
-            )
-        )
-    if not parts:
+    promotions = [(n.campaign_id, n.kind, n.settings) for n in valid_settings(spark, folder)]
+    if not promotions:
         raise ValueError("the settings table holds no valid promotion")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return C.run_promotions(_tables(spark, folder), promotions)
 

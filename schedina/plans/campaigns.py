@@ -80,6 +80,37 @@ def legs_of(tables: BettingTables, qualified: DataFrame, ticket_cols: list[str],
     return leg_report_columns(legs).join(qualified.select(KEY, *ticket_cols), KEY, "inner")
 
 
+@dataclass(frozen=True)
+class CampaignPlan:
+    """What one promotion evaluates: header rules, ticket rules over leg measures, report measures.
+
+    ``leg_filter`` restricts the legs a promotion considers; ``scope`` names
+    (and, when several promotions share one aggregation, masks) its measures.
+    ``first_per_account`` and ``stake_after`` describe the single-leg
+    promotion's choice of each account's first ticket before the stake range.
+    """
+
+    header_rules: list
+    ticket_rules: list
+    measures: dict
+    scope: R.Scope = R.ALL_LEGS
+    leg_filter: Column | None = None
+    first_per_account: bool = False
+    stake_after: tuple = (None, None)
+
+    def all_measures(self) -> dict:
+        out: dict = {self.scope.name("n_legs"): P.n_legs(self.scope.where)}
+        for r in self.ticket_rules:
+            out.update(r.measures)
+        out.update(self.measures)
+        return out
+
+
+def qualify_plan(tables: BettingTables, plan: CampaignPlan) -> DataFrame:
+    """Tickets passing a plan's rules (its leg filter applied to the legs before aggregating)."""
+    return qualify(tables, plan.header_rules, plan.ticket_rules, plan.measures, leg_filter=plan.leg_filter)
+
+
 def _header_rules(cutoff: str, is_sistema: int | None, des_stato: str | None) -> list[R.Rule]:
     rules = [R.sold_since(cutoff)]
     if is_sistema is not None:
@@ -93,15 +124,14 @@ def _stake(s) -> list[R.Rule]:
     return [R.stake_range(s.stake_min, s.stake_max)] if (s.stake_min or s.stake_max) else []
 
 
-def _odds(s) -> list[R.Rule]:
-    return [R.min_odds_all_legs(s.min_leg_odds)] if s.min_leg_odds is not None else []
+def _odds(s, scope: R.Scope = R.ALL_LEGS) -> list[R.Rule]:
+    return [R.min_odds_all_legs(s.min_leg_odds, scope)] if s.min_leg_odds is not None else []
 
 
 # ------------------------------------------------------------------ exact combo
 
 
-def exact_combo(tables: BettingTables, s: ExactComboSettings) -> CampaignResult:
-    """Tickets made of exactly the event set, each leg at minimum odds (plus optional rules)."""
+def exact_combo_plan(s: ExactComboSettings, scope: R.Scope = R.ALL_LEGS) -> CampaignPlan:
     hr = _header_rules(s.cutoff, s.is_sistema, s.des_stato)
     if s.event_ids:
         hr.append(R.leg_count_equals(len(s.event_ids)))
@@ -110,13 +140,18 @@ def exact_combo(tables: BettingTables, s: ExactComboSettings) -> CampaignResult:
     hr += _stake(s)
     tr: list[R.Rule] = []
     if s.excluded_outcome:
-        tr.append(R.no_leg_with_outcome(s.excluded_outcome))
+        tr.append(R.no_leg_with_outcome(s.excluded_outcome, scope))
     if s.event_ids:
-        tr.append(R.exact_event_set(s.event_ids))
+        tr.append(R.exact_event_set(s.event_ids, scope))
     if s.markets:
-        tr.append(R.single_market_in(s.markets))
-    tr += _odds(s)
-    q = qualify(tables, hr, tr, {"first_leg": P.first_leg()}).withColumn("mercato", F.col("first_leg.mercato"))
+        tr.append(R.single_market_in(s.markets, scope))
+    tr += _odds(s, scope)
+    return CampaignPlan(hr, tr, {scope.name("first_leg"): P.first_leg(where=scope.where)}, scope)
+
+
+def exact_combo(tables: BettingTables, s: ExactComboSettings) -> CampaignResult:
+    """Tickets made of exactly the event set, each leg at minimum odds (plus optional rules)."""
+    q = qualify_plan(tables, exact_combo_plan(s)).withColumn("mercato", F.col("first_leg.mercato"))
     tickets = q.select(
         "id_ticket", "num_conto", "cf", "nome_commerciale", "data_ora_vend", "mercato", *MONEY
     ).orderBy("cf", "id_ticket")
@@ -143,13 +178,22 @@ def considered_legs(s: SingleLiveSettings) -> Column:
     return cond
 
 
-def single_live_candidates(tables: BettingTables, s: SingleLiveSettings) -> DataFrame:
-    """One-leg tickets with a considered leg whose considered legs pass the odds rule."""
+def single_live_plan(s: SingleLiveSettings, scope: R.Scope = R.ALL_LEGS) -> CampaignPlan:
     hr = _header_rules(s.cutoff, 0, s.des_stato) + [R.leg_count_equals(1)]
     if s.cf:
         hr.append(R.customer_normalized(s.cf))
-    measures = {"first_leg": P.first_leg(with_competition=True), "manifestazioni": P.competition_list()}
-    return qualify(tables, hr, _odds(s), measures, leg_filter=considered_legs(s))
+    measures = {
+        scope.name("first_leg"): P.first_leg(with_competition=True, where=scope.where),
+        scope.name("manifestazioni"): P.competition_list(scope.where),
+    }
+    tr = [R.has_legs(scope)] + _odds(s, scope)
+    leg_filter = considered_legs(s) if scope.where is None else None
+    return CampaignPlan(hr, tr, measures, scope, leg_filter, True, (s.stake_min, s.stake_max))
+
+
+def single_live_candidates(tables: BettingTables, s: SingleLiveSettings) -> DataFrame:
+    """One-leg tickets with a considered leg whose considered legs pass the odds rule."""
+    return qualify_plan(tables, single_live_plan(s))
 
 
 def first_ticket_per_account(candidates: DataFrame, payload: list[str]) -> DataFrame:
@@ -189,22 +233,29 @@ def single_live(tables: BettingTables, s: SingleLiveSettings) -> CampaignResult:
 # ------------------------------------------------------------------ accumulator
 
 
-def accumulator(tables: BettingTables, s: AccumulatorSettings) -> CampaignResult:
+def accumulator_plan(s: AccumulatorSettings, scope: R.Scope = R.ALL_LEGS) -> CampaignPlan:
     hr = _header_rules(s.cutoff, s.is_sistema, s.des_stato) + [R.leg_count_at_least(s.num_eventi_min)]
     if s.cf:
         hr.append(R.customer_normalized(s.cf))
     hr += _stake(s)
     tr: list[R.Rule] = []
     if s.sports:
-        tr.append(R.all_legs_sport_in(s.sports))
+        tr.append(R.all_legs_sport_in(s.sports, scope))
     if s.competitions:
-        tr.append(R.all_legs_competition_in(s.competitions))
+        tr.append(R.all_legs_competition_in(s.competitions, scope))
     if s.markets:
-        tr.append(R.single_market_in(s.markets))
-    tr += _odds(s)
-    tr.append(R.min_combined_odds(s.min_ticket_odds or 0))
-    measures = {"first_leg": P.first_leg(), "eventi_op": P.count_outcome("OP")}
-    q = qualify(tables, hr, tr, measures).withColumn("mercato", F.col("first_leg.mercato"))
+        tr.append(R.single_market_in(s.markets, scope))
+    tr += _odds(s, scope)
+    tr.append(R.min_combined_odds(s.min_ticket_odds or 0, scope))
+    measures = {
+        scope.name("first_leg"): P.first_leg(where=scope.where),
+        scope.name("eventi_op"): P.count_outcome("OP", scope.where),
+    }
+    return CampaignPlan(hr, tr, measures, scope)
+
+
+def accumulator(tables: BettingTables, s: AccumulatorSettings) -> CampaignResult:
+    q = qualify_plan(tables, accumulator_plan(s)).withColumn("mercato", F.col("first_leg.mercato"))
     tickets = q.select(*HEAD, "num_eventi", "quota_ticket", "mercato", *MONEY).orderBy(
         "nome_commerciale", "cf", "id_ticket"
     )
@@ -231,17 +282,24 @@ def paid_open_report(qualified: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ combo outcomes
 
 
-def combo_outcomes(tables: BettingTables, s: ComboOutcomesSettings) -> CampaignResult:
+def combo_outcomes_plan(s: ComboOutcomesSettings, scope: R.Scope = R.ALL_LEGS) -> CampaignPlan:
     hr = _header_rules(s.cutoff, s.is_sistema, s.des_stato) + [R.leg_count_equals(len(s.event_ids))]
     if s.cf:
         hr.append(R.customer_normalized(s.cf))
     hr += _stake(s)
-    tr = [R.exact_event_set(s.event_ids)]
+    tr = [R.exact_event_set(s.event_ids, scope)]
     if s.markets:
-        tr.append(R.single_market_in(s.markets))
-    tr += _odds(s)
-    measures = {"eventi_wi": P.count_outcome("WI"), "eventi_lo": P.count_outcome("LO")}
-    q = qualify(tables, hr, tr, measures).withColumn("eventi_dettaglio", F.col("n_legs"))
+        tr.append(R.single_market_in(s.markets, scope))
+    tr += _odds(s, scope)
+    measures = {
+        scope.name("eventi_wi"): P.count_outcome("WI", scope.where),
+        scope.name("eventi_lo"): P.count_outcome("LO", scope.where),
+    }
+    return CampaignPlan(hr, tr, measures, scope)
+
+
+def combo_outcomes(tables: BettingTables, s: ComboOutcomesSettings) -> CampaignResult:
+    q = qualify_plan(tables, combo_outcomes_plan(s)).withColumn("eventi_dettaglio", F.col("n_legs"))
     tickets = q.select(*HEAD, "num_eventi", "eventi_dettaglio", "eventi_wi", "eventi_lo", *MONEY).orderBy(
         F.desc("eventi_wi"), F.asc("eventi_lo"), "cf", "id_ticket"
     )
@@ -270,3 +328,49 @@ RUNNERS = {
     "accumulator": accumulator,
     "combo_outcomes": combo_outcomes,
 }
+
+PLANNERS = {
+    "exact_combo": exact_combo_plan,
+    "single_live": single_live_plan,
+    "accumulator": accumulator_plan,
+    "combo_outcomes": combo_outcomes_plan,
+}
+
+BATCH_COLUMNS = ["id_ticket", "num_conto", "cf", "nome_commerciale", "sold_at", "importo_giocato"]
+
+
+def run_promotions(tables: BettingTables, promotions: list) -> DataFrame:
+    """Qualifying tickets of several promotions from one header pass and one leg aggregation.
+
+    ``promotions`` are ``(campaign_id, kind, settings)``. Each promotion's
+    measures live under its own prefix, masked to the legs it considers, so
+    every rule of every promotion is evaluated from a single
+    ``groupBy(ticket)`` over the legs. Header rows are de-duplicated once;
+    rows failing every promotion's header rules travel as a key and a flag.
+    Result: one row per (promotion, qualifying ticket).
+    """
+    plans = []
+    for i, (cid, kind, settings) in enumerate(promotions):
+        where = considered_legs(settings) if kind == "single_live" else None
+        plans.append((cid, kind, PLANNERS[kind](settings, R.Scope(prefix=f"p{i}_", where=where))))
+    header_ok = {f"p{i}_header": R.all_of([r.condition for r in p.header_rules]) for i, (_, _, p) in enumerate(plans)}
+    any_ok = None
+    for c in header_ok.values():
+        any_ok = c if any_ok is None else (any_ok | c)
+    heads = header_view(distinct_headers(tables.tickets, any_ok), extra=header_ok)
+    measures: dict = {}
+    for _, _, p in plans:
+        measures.update(p.all_measures())
+    joined = heads.join(P.profile(prepared_legs(tables.legs), measures), KEY, "inner")
+    parts = []
+    for i, (cid, kind, p) in enumerate(plans):
+        ok = F.col(f"p{i}_header") & R.all_of([p.scope.col("n_legs") > 0] + [r.condition for r in p.ticket_rules])
+        chosen = joined.where(ok).select(*BATCH_COLUMNS)
+        if p.first_per_account:
+            chosen = first_ticket_per_account(chosen, [c for c in BATCH_COLUMNS if c != "num_conto"])
+            chosen = chosen.where(R.stake_condition(F.col("importo_giocato"), *p.stake_after)).select(*BATCH_COLUMNS)
+        parts.append(chosen.select(F.lit(cid).alias("campaign_id"), F.lit(kind).alias("kind"), *BATCH_COLUMNS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -38,3 +38,32 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def named_dir(spark: SparkSession, name: str) -> str:
     """A stable folder path, for state that a restarted job must find again."""
     return f"{work_root(spark)}/{name}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for jobs that run Python on executors).
+
+    When the package is not installed on the executors, a zip of it is written
+    once per application into the shared work folder and added with
+    ``addPyFile``, which is what ``--py-files`` would do at submit time.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = f"{work_root(spark)}/pyfiles-{sc.applicationId}.zip"
+    if "://" not in target:
+        with zipfile.ZipFile(target, "w") as z:
+            for root, _, files in os.walk(pkg):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(root, f)
+                        z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -8,6 +8,7 @@ still reach the Parquet scan.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -52,9 +53,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+_SPREAD_KEYS = {"tickets": "id_ticket", "ticket_legs": "id_ticket", "leg_results": "id_ticket"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the declared schema of ``name``."""
-    return conform(spark.read.parquet(table_path(folder, name)), name)
+    """Read ``<folder>/<name>.parquet`` with the declared schema of ``name``.
+
+    A table kept as one Parquet file is scanned by one task per row group,
+    which would leave most cores idle while rows are cleaned and combined;
+    such a table is hash-spread by ticket id across the session's cores right
+    after the scan (a small shuffle of one file). Tables stored as folders of
+    part files (the normal case at scale) are read as they are.
+    """
+    path = table_path(folder, name)
+    df = conform(spark.read.parquet(path), name)
+    key = _SPREAD_KEYS.get(name)
+    if key and "://" not in path and os.path.isfile(path):
+        df = df.repartition(spark.sparkContext.defaultParallelism, key)
+    return df
 
 
 @dataclass(frozen=True)

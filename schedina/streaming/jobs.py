@@ -30,6 +30,7 @@ from schedina.operators.selection import first_per_group
 from schedina.plans.campaign_jobs import ACCUMULATOR, SINGLE_LIVE
 from schedina.plans.campaigns import considered_legs
 from schedina.sources.schemas import TICKET_COLUMNS, TICKET_SCHEMA
+from schedina.sources.storage import ship_package
 from schedina.sources.tables import read_legs
 from schedina.plans.sqlparts import ACCUMULATOR_WHERE, HEADERS, LEGS
 from schedina.plans.sqlparts import clean as sql_clean
@@ -210,6 +211,7 @@ def ticket_settlement_completion(spark: SparkSession, folder: str) -> DataFrame:
     ticket's row is rewritten whenever one of its legs changes. Only tickets
     whose every leg row now has a final outcome are returned.
     """
+    ship_package(spark)
     base = state_dir(spark, "settlement", folder)
     legs = prepared_legs(read_legs(spark, folder))
     open_tickets = legs.groupBy(KEY).agg(

@@ -169,14 +169,23 @@ def test_missing_columns_fail_with_names(spark, scratch):
     assert "num_conto" in str(e.value)
 
 
-def test_settings_batch_runs_every_valid_promotion(spark, sf):
-    batch = CJ.campaign_settings_batch(spark, sf)
-    counts = {r.campaign_id: r["count"] for r in batch.groupBy("campaign_id").count().collect()}
-    valid = {r.campaign_id for r in SJ.campaign_settings_validation(spark, sf).where("valid").collect()}
-    assert set(counts) <= valid
-    assert counts.get("PRM-AC-01", 0) == CJ.accumulator_campaign(spark, sf).count()
-    assert counts.get("PRM-CO-01", 0) == CJ.combo_outcomes_campaign(spark, sf).count()
-    assert counts.get("PRM-SL-01", 0) == CJ.single_live_campaign(spark, sf).count()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fused_settings_batch_equals_each_promotion_alone(spark, data_dir, scale):
+    from schedina.plans import campaigns as C
+    from schedina.sources.tables import BettingTables
+
+    folder = f"{data_dir}/{scale}"
+    batch = CJ.campaign_settings_batch(spark, folder)
+    got: dict = {}
+    for r in batch.select("campaign_id", "id_ticket").collect():
+        got.setdefault(r.campaign_id, set()).add(r.id_ticket)
+    t = BettingTables.load(spark, folder)
+    named = SJ.valid_settings(spark, folder)
+    assert {n.campaign_id for n in named} == {r.campaign_id for r in SJ.campaign_settings_validation(spark, folder).where("valid").collect()}
+    for n in named:
+        alone = {r.id_ticket for r in C.RUNNERS[n.kind](t, n.settings).qualified.select("id_ticket").collect()}
+        assert got.get(n.campaign_id, set()) == alone, n.campaign_id
+    assert len(got.get("PRM-AC-01", ())) == CJ.accumulator_campaign(spark, folder).count()
 
 
 def test_report_invariants(spark, sf):
