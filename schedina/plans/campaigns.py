@@ -362,15 +362,36 @@ def run_promotions(tables: BettingTables, promotions: list) -> DataFrame:
     for _, _, p in plans:
         measures.update(p.all_measures())
     joined = heads.join(P.profile(prepared_legs(tables.legs), measures), KEY, "inner")
-    parts = []
-    for i, (cid, kind, p) in enumerate(plans):
-        ok = F.col(f"p{i}_header") & R.all_of([p.scope.col("n_legs") > 0] + [r.condition for r in p.ticket_rules])
-        chosen = joined.where(ok).select(*BATCH_COLUMNS)
-        if p.first_per_account:
-            chosen = first_ticket_per_account(chosen, [c for c in BATCH_COLUMNS if c != "num_conto"])
-            chosen = chosen.where(R.stake_condition(F.col("importo_giocato"), *p.stake_after)).select(*BATCH_COLUMNS)
-        parts.append(chosen.select(F.lit(cid).alias("campaign_id"), F.lit(kind).alias("kind"), *BATCH_COLUMNS))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    # One branch for all promotions: a branch per promotion would let column pruning split
+    # the shared aggregation back into one leg pass per promotion.
+    oks = [
+        F.col(f"p{i}_header") & R.all_of([p.scope.col("n_legs") > 0] + [r.condition for r in p.ticket_rules])
+        for i, (_, _, p) in enumerate(plans)
+    ]
+    hits = F.filter(F.array(*[F.when(ok, F.lit(i)) for i, ok in enumerate(oks)]), lambda x: x.isNotNull())
+    rows = joined.select(*BATCH_COLUMNS, F.explode(hits).alias("_p"))
+
+    def pick(values, dtype):
+        return F.element_at(F.array(*[F.lit(v).cast(dtype) for v in values]), F.col("_p") + 1)
+
+    first = pick([p.first_per_account for _, _, p in plans], "boolean")
+    # Single-leg promotions keep each account's earliest ticket; other promotions keep every ticket
+    # (their group is the ticket itself). One partially combined aggregation serves both.
+    group = F.when(first, F.concat(F.lit("a:"), F.col("num_conto"))).otherwise(F.concat(F.lit("t:"), F.col("id_ticket")))
+    order = F.struct(
+        F.col("sold_at").isNull().alias("_o0"), F.col("sold_at").alias("_o1"), F.col("id_ticket").alias("_o2"),
+        *[F.col(c) for c in BATCH_COLUMNS if c not in ("id_ticket", "sold_at")],
+    )
+    chosen = rows.groupBy("_p", group.alias("_g")).agg(F.min(order).alias("_w")).select(
+        "_p", F.col("_w._o2").alias("id_ticket"), F.col("_w._o1").alias("sold_at"),
+        *[F.col(f"_w.{c}").alias(c) for c in BATCH_COLUMNS if c not in ("id_ticket", "sold_at")],
+    )
+    lo = pick([p.stake_after[0] or None for _, _, p in plans], "decimal(18,2)")
+    hi = pick([p.stake_after[1] or None for _, _, p in plans], "decimal(18,2)")
+    stake = F.col("importo_giocato")
+    stake_ok = (lo.isNull() | F.coalesce(stake >= lo, F.lit(False))) & (hi.isNull() | F.coalesce(stake <= hi, F.lit(False)))
+    return chosen.where(stake_ok).select(
+        pick([cid for cid, _, _ in plans], "string").alias("campaign_id"),
+        pick([kind for _, kind, _ in plans], "string").alias("kind"),
+        *BATCH_COLUMNS,
+    )
