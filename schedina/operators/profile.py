@@ -79,11 +79,12 @@ def event_set_mask(event_ids: Sequence[str], where: Column | None = None) -> Col
 
 
 def distinct_events() -> Column:
-    return F.count_distinct(F.nullif(F.col("bid"), F.lit("")))
+    """Distinct non-blank event ids of the ticket (a per-ticket set, so no row expansion)."""
+    return F.size(F.collect_set(F.nullif(F.col("bid"), F.lit("")))).cast("bigint")
 
 
 def distinct_markets() -> Column:
-    return F.count_distinct(F.col("market"))
+    return F.size(F.collect_set(F.col("market"))).cast("bigint")
 
 
 def min_market(where: Column | None = None) -> Column:

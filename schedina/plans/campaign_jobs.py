@@ -298,18 +298,14 @@ def outcome_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Combo-outcome tickets numbered by most won legs, fewest lost, customer and ticket id.
+    """Combo-outcome tickets numbered by most won legs, fewest lost, customer and ticket id."""
+    from schedina.operators.numbering import number_rows
 
-    The numbering is a global ``row_number`` over the qualifying tickets only
-    (a few per mille of all tickets), which is the report's own order.
-    """
-    from pyspark.sql import Window
-
-    q = C.combo_outcomes(_tables(spark, folder), COMBO_OUTCOMES).qualified
-    order = Window.orderBy(F.desc("eventi_wi"), F.asc("eventi_lo"), F.asc("cf"), F.asc("id_ticket"))
-    return q.select(
-        F.row_number().over(order).cast("bigint").alias("position"), "id_ticket", "cf", "eventi_wi", "eventi_lo"
+    q = C.combo_outcomes(_tables(spark, folder), COMBO_OUTCOMES).qualified.select(
+        "id_ticket", "cf", "eventi_wi", "eventi_lo"
     )
+    order = [(F.col("eventi_wi"), False), (F.col("eventi_lo"), True), (F.col("cf"), True), (F.col("id_ticket"), True)]
+    return number_rows(q, order, "position")
 
 
 _COMBO_BASE = f"""WITH {HEADERS}, {LEGS},
