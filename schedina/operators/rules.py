@@ -97,8 +97,12 @@ def stake_range(lo: float | None, hi: float | None) -> Rule:
 
 
 def live_flag(value: int) -> Column:
-    """Leg live flag equals the parameter; NULL matches neither 0 nor 1."""
-    return F.coalesce(F.col("flg_live") == F.lit(int(value)), F.lit(False))
+    """Leg live flag equals the parameter; NULL matches neither 0 nor 1.
+
+    A plain comparison (NULL selects nothing in a filter or a mask), so the
+    scan can skip non-matching row groups.
+    """
+    return F.col("flg_live") == F.lit(int(value))
 
 
 def leg_competition_in(values: Sequence[str]) -> Column:
