@@ -76,14 +76,55 @@ def quarantine(tables: BettingTables) -> DataFrame:
 
 
 def ingest(spark: SparkSession, tables: BettingTables, out: str) -> IngestResult:
-    """Write clean tickets (partitioned by sale date), clean legs and the quarantine under ``out``."""
+    """Write clean tickets and legs (both partitioned by the ticket's sale date) and the quarantine under ``out``.
+
+    Legs take their ticket's sale date, so a later run with a sale-time
+    cutoff prunes old days from both tables. Legs whose ticket is not among
+    the clean tickets (orphans, ambiguous headers) land in the NULL date.
+    """
     tickets = clean_tickets(tables).withColumn("sale_date", F.to_date("sold_at"))
     tickets.write.partitionBy("sale_date").parquet(f"{out}/tickets")
-    normalized_legs(tables.legs).write.parquet(f"{out}/ticket_legs")
+    written = spark.read.parquet(f"{out}/tickets")
+    dates = written.select(F.col("id_ticket").alias(KEY), "sale_date")
+    legs = normalized_legs(tables.legs).withColumn(KEY, F.col("id_ticket")).join(dates, KEY, "left").drop(KEY)
+    legs.write.partitionBy("sale_date").parquet(f"{out}/ticket_legs")
     quarantine(tables).write.parquet(f"{out}/quarantine")
     return IngestResult(
-        tickets=spark.read.parquet(f"{out}/tickets").select(*CLEAN_TICKET_COLUMNS),
-        legs=spark.read.parquet(f"{out}/ticket_legs"),
+        tickets=written.select(*CLEAN_TICKET_COLUMNS),
+        legs=spark.read.parquet(f"{out}/ticket_legs").drop("sale_date"),
         quarantine=spark.read.parquet(f"{out}/quarantine"),
         path=out,
     )
+
+
+def load_ingested(spark: SparkSession, folder: str, since: str | None = None) -> BettingTables:
+    """Ingested tables in the raw input layout, reading only sale dates on or after ``since``.
+
+    ``since`` is a sale-time cutoff (``yyyy-MM-dd HH:mm:ss``); the filter on
+    the ``sale_date`` partition column prunes whole days of tickets and legs
+    before any file is opened. Values are already clean and headers already
+    de-duplicated, so rules that compare text exactly as stored see the
+    cleaned text.
+    """
+    from schedina.functions import parse_cutoff
+
+    t = spark.read.parquet(f"{folder}/tickets")
+    lg = spark.read.parquet(f"{folder}/ticket_legs")
+    if since:
+        day = parse_cutoff(since).date().isoformat()
+        t = t.where(F.col("sale_date") >= F.lit(day).cast("date"))
+        lg = lg.where(F.col("sale_date") >= F.lit(day).cast("date"))
+
+    def cents(c: str):
+        return (F.col(c) * F.lit(100)).cast("bigint")
+
+    tickets = t.select(
+        "id_ticket", "num_conto", "cf", "nome_commerciale", "num_eventi", "des_stato", "is_sistema",
+        "data_ora_vend", cents("importo_giocato").alias("importo_pagato_eur"),
+        cents("importo_vincita_potenziale").alias("importo_vincita_eur"),
+    )
+    legs = lg.select(
+        "id_ticket", "betradar_id", "des_sport", "manifestazione", "des_manif", "des_scom", "des_eve",
+        F.round(F.col("quota_evento") * F.lit(100)).cast("bigint").alias("quota"), "cod_stato_esito", "flg_live",
+    )
+    return BettingTables(tickets=tickets, legs=legs)

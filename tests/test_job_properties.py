@@ -219,3 +219,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
     a = oracle.rows_of_spark(C.accumulator(t, CJ.ACCUMULATOR).tickets)
     b = oracle.rows_of_spark(C.accumulator(shuffled, CJ.ACCUMULATOR).tickets)
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_campaigns_on_ingested_tables_prune_old_days(spark, data_dir, scratch):
+    from schedina.plans import campaigns as C
+    from schedina.sources.ingest import ingest, load_ingested
+    from schedina.sources.tables import BettingTables
+
+    folder = f"{data_dir}/sf0.01"
+    raw = BettingTables.load(spark, folder)
+    ingest(spark, raw, f"{scratch}/clean")
+    pruned = load_ingested(spark, f"{scratch}/clean", since=CJ.ACCUMULATOR.cutoff)
+    a = oracle.rows_of_spark(C.accumulator(raw, CJ.ACCUMULATOR).tickets)
+    b = oracle.rows_of_spark(C.accumulator(pruned, CJ.ACCUMULATOR).tickets)
+    assert a == b
+    plan = C.accumulator(pruned, CJ.ACCUMULATOR).tickets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(sale_date") == 2
