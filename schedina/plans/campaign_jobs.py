@@ -508,7 +508,8 @@ def campaign_settings_batch(spark: SparkSession, folder: str) -> DataFrame:
     so it is read to the driver to build the plan; the ticket and leg work
     stays distributed and is shared: one header pass and one leg
     aggregation serve every promotion. Result: one row per (promotion,
-    qualifying ticket) with the ticket's account, customer, outlet and stake.
+    qualifying ticket) with the ticket's account, customer, outlet, stake
+    and potential win.
     """
     from schedina.plans.settings_jobs import valid_settings
 
@@ -517,3 +518,18 @@ def campaign_settings_batch(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError("the settings table holds no valid promotion")
     return C.run_promotions(_tables(spark, folder), promotions)
 
+
+
+def campaign_payout_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per promotion of the settings table: qualifying tickets, accounts, total stake and potential win.
+
+    Sizes each promotion's bonus budget from the same single pass that
+    evaluates all promotions; sums combine map-side per promotion.
+    """
+    batch = campaign_settings_batch(spark, folder)
+    return batch.groupBy("campaign_id", "kind").agg(
+        F.count(F.lit(1)).alias("n_tickets"),
+        F.count_distinct("num_conto").alias("n_accounts"),
+        F.coalesce(F.sum("importo_giocato"), F.lit(0)).cast("decimal(28,2)").alias("stake_eur"),
+        F.coalesce(F.sum("importo_vincita_potenziale"), F.lit(0)).cast("decimal(28,2)").alias("potential_win_eur"),
+    )

@@ -336,7 +336,9 @@ PLANNERS = {
     "combo_outcomes": combo_outcomes_plan,
 }
 
-BATCH_COLUMNS = ["id_ticket", "num_conto", "cf", "nome_commerciale", "sold_at", "importo_giocato"]
+BATCH_COLUMNS = [
+    "id_ticket", "num_conto", "cf", "nome_commerciale", "sold_at", "importo_giocato", "importo_vincita_potenziale",
+]
 
 
 def run_promotions(tables: BettingTables, promotions: list) -> DataFrame:

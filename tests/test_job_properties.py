@@ -235,3 +235,16 @@ def test_campaigns_on_ingested_tables_prune_old_days(spark, data_dir, scratch):
     assert a == b
     plan = C.accumulator(pruned, CJ.ACCUMULATOR).tickets._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PartitionFilters: [isnotnull(sale_date") == 2
+
+
+def test_payout_exposure_adds_up_the_batch(spark, sf):
+    batch = {}
+    for r in CJ.campaign_settings_batch(spark, sf).collect():
+        b = batch.setdefault(r.campaign_id, [0, set(), 0, 0])
+        b[0] += 1
+        b[1].add(r.num_conto)
+        b[2] += r.importo_giocato or 0
+        b[3] += r.importo_vincita_potenziale or 0
+    got = {r.campaign_id: (r.n_tickets, r.n_accounts, r.stake_eur, r.potential_win_eur)
+           for r in CJ.campaign_payout_exposure(spark, sf).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in batch.items()}
