@@ -248,3 +248,29 @@ def test_payout_exposure_adds_up_the_batch(spark, sf):
     got = {r.campaign_id: (r.n_tickets, r.n_accounts, r.stake_eur, r.potential_win_eur)
            for r in CJ.campaign_payout_exposure(spark, sf).collect()}
     assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in batch.items()}
+
+
+def test_export_bundle_writes_every_report(spark, sf, scratch):
+    from schedina.plans import campaigns as C
+    from schedina.plans.exports import export_campaign
+    from schedina.plans.settings import ComboOutcomesSettings
+    from schedina.sources.tables import BettingTables
+
+    t = BettingTables.load(spark, sf)
+    r = C.accumulator(t, CJ.ACCUMULATOR)
+    s = export_campaign(spark, "accumulator", r, f"{scratch}/acc")
+    assert s.n_tickets == CJ.accumulator_campaign(spark, sf).count()
+    assert s.n_leg_rows == CJ.accumulator_legs(spark, sf).count()
+    for name, folder in s.folders.items():
+        part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+        data = open(os.path.join(folder, part), "rb").read()
+        assert data.startswith(b"\xef\xbb\xbf")
+    tickets = open(os.path.join(s.folders["tickets"], [f for f in os.listdir(s.folders["tickets"]) if f.startswith("part-")][0]), encoding="utf-8-sig").read().splitlines()
+    assert len(tickets) == s.n_tickets + 1
+    assert tickets[0].split(";")[-2:] == ["Importo Giocato", "Importo Vincita Potenziale"]
+    # Nothing qualifies: every report is its header line alone.
+    empty = C.combo_outcomes(t, ComboOutcomesSettings(event_ids=("NO-SUCH-EVENT",)))
+    e = export_campaign(spark, "combo_outcomes", empty, f"{scratch}/empty")
+    for folder in e.folders.values():
+        part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+        assert len(open(os.path.join(folder, part), encoding="utf-8-sig").read().splitlines()) == 1
