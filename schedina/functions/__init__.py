@@ -16,7 +16,6 @@ from schedina.functions.money import (
     cents_to_eur,
     decimal_comma,
     leg_odds,
-    product_in_order,
     round_half_up_3,
 )
 
@@ -33,6 +32,5 @@ __all__ = [
     "norm_list",
     "parse_cutoff",
     "parse_sale_time",
-    "product_in_order",
     "round_half_up_3",
 ]

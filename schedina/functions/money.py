@@ -35,11 +35,6 @@ def round_half_up_3(c: Column) -> Column:
     ).otherwise(F.floor(c * F.lit(1000.0) + F.lit(0.5)).cast("double") / F.lit(1000.0))
 
 
-def product_in_order(values: Column) -> Column:
-    """Product of an array of doubles after sorting it ascending (deterministic in floating point)."""
-    return F.aggregate(F.array_sort(values), F.lit(1.0).cast("double"), lambda acc, x: acc * x)
-
-
 def decimal_comma(c: str | Column) -> Column:
     """Format a decimal with a decimal comma, no grouping, trailing zeros cut down to one decimal.
 

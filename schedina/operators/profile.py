@@ -5,8 +5,9 @@ rows. A campaign gathers the measures its rules need and computes them in a
 single ``groupBy(ticket_key).agg(...)``, so the leg table is scanned and
 shuffled once however many rules are switched on. Everything is built in:
 ``count_if``/``min``/``max``/``bit_or`` aggregate partially map-side;
-``collect_list``/``collect_set`` are used only where an order-dependent or
-distinct result needs the (small, bounded) leg list of one ticket.
+``collect_set`` is used only for per-ticket distinct values (copies
+collapse). Combined odds, an order-dependent product, come from their own
+two-level aggregation (:func:`combined_odds_table`) joined on the ticket key.
 
 Every measure takes an optional ``where``: a leg predicate restricting the
 measure to some legs (for example the legs a single-leg promotion
@@ -21,7 +22,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schedina.functions import product_in_order, round_half_up_3
+from schedina.functions import round_half_up_3
 from schedina.operators.headers import KEY
 
 
@@ -46,17 +47,38 @@ def min_odds(where: Column | None = None) -> Column:
     return F.min(_v("odds", where))
 
 
-def combined_odds(where: Column | None = None) -> Column:
-    """Product of leg odds in ascending order, rounded half up to 3 decimals; NULL if any odds are NULL."""
-    product = product_in_order(F.collect_list(_v("odds", where)))
-    return round_half_up_3(F.when(F.count(_v("quota", where)) == n_legs(where), product))
+# Odds are multiples of 0.01, so any factor other than +-1 and 0 moves the running product's magnitude by at
+# least 1.01 (or 0.99) per step; after this many repetitions of one value the product is 0 or +-infinity
+# whatever it started from, and further repetitions can only flip its sign.
+ODDS_RUN_CAP = 150_000
 
 
-def combined_odds_over(window) -> Column:
-    """:func:`combined_odds` as a window aggregate, repeated on every leg of the ticket."""
-    product = product_in_order(F.collect_list("odds").over(window))
-    complete = F.count("quota").over(window) == F.count(F.lit(1)).over(window)
-    return round_half_up_3(F.when(complete, product))
+def combined_odds_table(prepared: DataFrame, key: str = KEY, where: Column | None = None,
+                        name: str = "quota_ticket") -> DataFrame:
+    """Per ticket: product of leg odds in ascending order, rounded half up to 3 decimals; NULL if any odds are NULL.
+
+    The legs are first counted per (ticket, odds value), so repeated rows and
+    copies collapse map-side; each ticket then holds one (value, count) run
+    per distinct odds value, never its raw rows. Runs are multiplied in
+    ascending order, each value as many times as it occurs, a run being cut
+    to ``ODDS_RUN_CAP`` repetitions (keeping its parity) where the product
+    is already saturated, so the result is the exact left-to-right product.
+    """
+    legs = prepared if where is None else prepared.where(where)
+    runs = legs.groupBy(key, "odds").agg(F.count(F.lit(1)).alias("n"))
+    cap = F.when(F.col("n") <= ODDS_RUN_CAP, F.col("n")).otherwise(
+        F.lit(ODDS_RUN_CAP) + F.pmod(F.col("n") - F.lit(ODDS_RUN_CAP), F.lit(2))
+    )
+    per = runs.groupBy(key).agg(
+        F.max(F.col("odds").isNull()).alias("_void"),
+        F.collect_list(F.when(F.col("odds").isNotNull(), F.struct(F.col("odds").alias("v"), cap.alias("n")))).alias("_runs"),
+    )
+    product = F.aggregate(
+        F.array_sort("_runs"),
+        F.lit(1.0).cast("double"),
+        lambda acc, r: F.aggregate(F.sequence(F.lit(1), r["n"].cast("int")), acc, lambda a, _: a * r["v"]),
+    )
+    return per.select(key, round_half_up_3(F.when(~F.col("_void"), product)).alias(name))
 
 
 def count_in(column: str, values: Sequence[str], where: Column | None = None) -> Column:

@@ -25,13 +25,21 @@ from schedina.operators import profile as P
 
 @dataclass(frozen=True)
 class Rule:
+    """A predicate plus the per-ticket inputs it needs.
+
+    ``measures`` are aggregate columns of the shared leg aggregation;
+    ``tables`` are per-ticket tables built from the prepared legs (keyed by
+    the ticket key) for measures that need their own aggregation.
+    """
+
     name: str
     condition: Column
     measures: dict[str, Column] = field(default_factory=dict)
+    tables: dict = field(default_factory=dict)
 
     @property
     def on_header(self) -> bool:
-        return not self.measures
+        return not self.measures and not self.tables
 
 
 def all_of(conditions: Sequence[Column]) -> Column | None:
@@ -221,13 +229,15 @@ def min_odds_all_legs(threshold: float, scope: Scope = ALL_LEGS) -> Rule:
 
 def min_combined_odds(threshold: float, scope: Scope = ALL_LEGS) -> Rule:
     """Rounded combined odds at or above the threshold; off at 0 or below; NULL fails."""
-    measures = {scope.name("quota_ticket"): P.combined_odds(scope.where)}
+    name = scope.name("quota_ticket")
+    tables = {name: lambda legs: P.combined_odds_table(legs, where=scope.where, name=name)}
     if threshold is None or threshold <= 0:
-        return Rule("min_combined_odds", F.lit(True), measures)
+        return Rule("min_combined_odds", F.lit(True), {}, tables)
     return Rule(
         "min_combined_odds",
         F.coalesce(scope.col("quota_ticket") >= F.lit(float(threshold)), F.lit(False)),
-        measures,
+        {},
+        tables,
     )
 
 

@@ -67,11 +67,21 @@ def qualify(
     for r in ticket_rules:
         wanted.update(r.measures)
     wanted.update(measures or {})
-    joined = headers.join(P.profile(legs, wanted), KEY, "inner")
+    joined = headers.join(with_tables(P.profile(legs, wanted), legs, ticket_rules), KEY, "inner")
     cond = R.all_of([r.condition for r in ticket_rules])
     return joined if cond is None else joined.where(cond)
 
 
+def with_tables(profile: DataFrame, legs: DataFrame, ticket_rules: list) -> DataFrame:
+    """Attach the rules' own per-ticket tables to the profile (all keyed, and partitioned, by ticket)."""
+    built: dict = {}
+    for r in ticket_rules:
+        built.update(r.tables)
+    for _, make in built.items():
+        profile = profile.join(make(legs), KEY, "left")
+    return profile
+
+
 def legs_of(tables: BettingTables, qualified: DataFrame, ticket_cols: list[str], leg_filter: Column | None = None) -> DataFrame:
     """Every leg row (repeats kept) of the qualifying tickets, with the chosen ticket columns."""
     legs = prepared_legs(tables.legs)
@@ -361,9 +371,12 @@ def run_promotions(tables: BettingTables, promotions: list) -> DataFrame:
         any_ok = c if any_ok is None else (any_ok | c)
     heads = header_view(distinct_headers(tables.tickets, any_ok), extra=header_ok)
     measures: dict = {}
+    rules: list = []
     for _, _, p in plans:
         measures.update(p.all_measures())
-    joined = heads.join(P.profile(prepared_legs(tables.legs), measures), KEY, "inner")
+        rules += p.ticket_rules
+    legs = prepared_legs(tables.legs)
+    joined = heads.join(with_tables(P.profile(legs, measures), legs, rules), KEY, "inner")
     # One branch for all promotions: a branch per promotion would let column pruning split
     # the shared aggregation back into one leg pass per promotion.
     oks = [

@@ -178,9 +178,13 @@ SELECT h.k AS id_ticket, p.quota_ticket FROM h JOIN p ON p.k = h.k WHERE p.quota
 # ---------------------------------------------------------------- per-ticket measures over legs
 
 
-def _leg_profile(spark: SparkSession, folder: str, measures) -> DataFrame:
+def _leg_profile(spark: SparkSession, folder: str, measures, with_combined_odds: bool = False) -> DataFrame:
     """Measures per ticket id as stored in the leg table (headers are not needed)."""
-    return P.profile(prepared_legs(read_legs(spark, folder)), measures, key="id_ticket")
+    legs = prepared_legs(read_legs(spark, folder))
+    prof = P.profile(legs, measures, key="id_ticket")
+    if with_combined_odds:
+        prof = prof.join(P.combined_odds_table(legs, key="id_ticket"), "id_ticket", "left")
+    return prof
 
 
 def ticket_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,13 +197,16 @@ def ticket_profile(spark: SparkSession, folder: str) -> DataFrame:
             "n_events": P.distinct_events(),
             "n_markets": P.distinct_markets(),
             "min_odds": P.min_odds(),
-            "quota_ticket": P.combined_odds(),
             "eventi_wi": P.count_outcome("WI"),
             "eventi_lo": P.count_outcome("LO"),
             "eventi_op": P.count_outcome("OP"),
             "manifestazioni": P.competition_list(),
             "n_bad_sport": F.count_if(F.col("sport") == F.lit("")),
         },
+        with_combined_odds=True,
+    ).select(
+        "id_ticket", "n_legs", "n_events", "n_markets", "min_odds", "quota_ticket", "eventi_wi", "eventi_lo",
+        "eventi_op", "manifestazioni", "n_bad_sport",
     )
 
 
@@ -250,7 +257,7 @@ SELECT raw_id AS id_ticket, min(odds) AS min_odds FROM l GROUP BY raw_id"""
 
 def combined_odds(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticket: product of leg odds in ascending order, rounded; NULL if any leg lacks odds."""
-    return _leg_profile(spark, folder, {"quota_ticket": P.combined_odds()})
+    return P.combined_odds_table(prepared_legs(read_legs(spark, folder)), key="id_ticket")
 
 
 COMBINED_ODDS_SQL = f"""WITH {LEGS}
@@ -280,19 +287,19 @@ FROM l GROUP BY raw_id"""
 def ticket_measures_on_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Every leg row with its ticket's leg count, won and lost legs and combined odds.
 
-    The measures are window aggregates over the ticket (one shuffle of the
-    legs by ticket id, no join back); a ticket's legs are a bounded handful.
+    Counts are window aggregates over the ticket; combined odds come from
+    the per-ticket odds table joined on the ticket id.
     """
     legs = prepared_legs(read_legs(spark, folder))
     by_ticket = Window.partitionBy("id_ticket")
-    return legs.select(
+    measured = legs.select(
         "id_ticket",
         F.col("bid").alias("betradar_id"),
         P.n_legs().over(by_ticket).alias("n_legs"),
         P.count_outcome("WI").over(by_ticket).alias("eventi_wi"),
         P.count_outcome("LO").over(by_ticket).alias("eventi_lo"),
-        P.combined_odds_over(by_ticket).alias("quota_ticket"),
     )
+    return measured.join(P.combined_odds_table(legs, key="id_ticket"), "id_ticket", "left")
 
 
 TICKET_MEASURES_ON_LEGS_SQL = f"""WITH {LEGS},

@@ -52,3 +52,37 @@ def test_combined_odds_match_direct_product(spark, many):
     q = C.qualify(tables(spark, ts, legs), [], [R.min_combined_odds(0)])
     got = {r.id_ticket: r.quota_ticket for r in q.collect()}
     assert got == {f"T{i}": _combined(qs) for i, qs in enumerate(many)}
+
+
+def _sequential(values):
+    p = 1.0
+    for x in sorted(values):
+        p *= x
+    return p if abs(p) > 1e15 else math.floor(p * 1000.0 + 0.5) / 1000.0
+
+
+def test_combined_odds_of_massively_copied_tickets(spark):
+    from pyspark.sql import functions as F
+
+    from schedina.operators import profile as P
+    from schedina.operators.legs import prepared_legs
+    from schedina.sources.schemas import LEG_SCHEMA
+
+    # Made-up tickets whose legs are one row copied far beyond the run cap, plus a few ordinary legs.
+    n = P.ODDS_RUN_CAP + 3
+    cases = {"UP": (101, [250, 300]), "DOWN": (99, [250]), "NEG": (-150, [120]), "ONE": (100, [150, 200])}
+    frames = []
+    for t, (q, extra) in cases.items():
+        copies = spark.range(n).select(F.lit(t).alias("id_ticket"), F.lit(q).cast("bigint").alias("quota"))
+        others = spark.createDataFrame([(t, e) for e in extra], "id_ticket string, quota bigint")
+        frames += [copies, others]
+    legs = frames[0]
+    for f in frames[1:]:
+        legs = legs.unionByName(f)
+    for c in LEG_SCHEMA.fieldNames():
+        if c not in legs.columns:
+            legs = legs.withColumn(c, F.lit(None).cast(LEG_SCHEMA[c].dataType))
+    got = {r.ticket_key: r.quota_ticket for r in P.combined_odds_table(prepared_legs(legs)).collect()}
+    for t, (q, extra) in cases.items():
+        expected = _sequential([q / 100.0] * n + [e / 100.0 for e in extra])
+        assert got[t] == expected, (t, got[t], expected)
