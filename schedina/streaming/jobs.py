@@ -174,11 +174,13 @@ def _settle(key, batches, state):
     )
     if legs is None:
         return
-    won = lost = 0
+    won = lost = n_legs = 0
     settled = True
     settled_at = None
     for leg in legs:
         name = (leg["bid"], leg["market"])
+        n = int(leg["n"])
+        n_legs += n
         if name in best:
             outcome = best[name][2]
             t = best[name][0]
@@ -187,13 +189,13 @@ def _settle(key, batches, state):
             outcome = leg["outcome"]
         if outcome in ("OP", "") or outcome is None:
             settled = False
-        won += outcome == "WI"
-        lost += outcome == "LO"
+        won += n * (outcome == "WI")
+        lost += n * (outcome == "LO")
     yield pd.DataFrame(
         [
             {
                 "id_ticket": key[0],
-                "n_legs": len(legs),
+                "n_legs": n_legs,
                 "n_won": won,
                 "n_lost": lost,
                 "settled_at": settled_at.to_pydatetime() if settled_at is not None else None,
@@ -214,9 +216,12 @@ def ticket_settlement_completion(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     base = state_dir(spark, "settlement", folder)
     legs = prepared_legs(read_legs(spark, folder))
-    open_tickets = legs.groupBy(KEY).agg(
-        F.collect_list(F.struct("bid", "market", "outcome")).alias("legs"),
-        F.count_if(F.col("outcome") == "OP").alias("n_open"),
+    # Identical leg rows collapse into one (name, outcome, count) entry first, so a ticket's list is
+    # bounded by its distinct legs, not by how often rows were copied.
+    distinct_legs = legs.groupBy(KEY, "bid", "market", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    open_tickets = distinct_legs.groupBy(KEY).agg(
+        F.collect_list(F.struct("bid", "market", "outcome", "n")).alias("legs"),
+        F.sum(F.when(F.col("outcome") == "OP", F.col("n")).otherwise(0)).alias("n_open"),
     ).where(F.col("n_open") > 0).select(F.col(KEY).alias(NAME[0]), "legs")
     src = stream_table(spark, folder, "leg_results").where(F.col("cod_stato_esito").isNotNull())
     updates = src.select(*leg_name(), "esito_ts", "update_id", norm("cod_stato_esito").alias("outcome"))
