@@ -234,7 +234,8 @@ def test_campaigns_on_ingested_tables_prune_old_days(spark, data_dir, scratch):
     b = oracle.rows_of_spark(C.accumulator(pruned, CJ.ACCUMULATOR).tickets)
     assert a == b
     plan = C.accumulator(pruned, CJ.ACCUMULATOR).tickets._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("PartitionFilters: [isnotnull(sale_date") == 2
+    scans = plan.count("FileScan parquet")
+    assert scans >= 2 and plan.count("PartitionFilters: [isnotnull(sale_date") == scans
 
 
 def test_payout_exposure_adds_up_the_batch(spark, sf):
