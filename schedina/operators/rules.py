@@ -28,8 +28,9 @@ class Rule:
     """A predicate plus the per-ticket inputs it needs.
 
     ``measures`` are aggregate columns of the shared leg aggregation;
-    ``tables`` are per-ticket tables built from the prepared legs (keyed by
-    the ticket key) for measures that need their own aggregation.
+    ``tables`` maps a measure name to ``(table_id, build)`` for measures that
+    need their own aggregation: ``build(legs)`` returns ``(ticket_key,
+    value)``, and rules sharing a ``table_id`` share one table.
     """
 
     name: str
@@ -230,7 +231,8 @@ def min_odds_all_legs(threshold: float, scope: Scope = ALL_LEGS) -> Rule:
 def min_combined_odds(threshold: float, scope: Scope = ALL_LEGS) -> Rule:
     """Rounded combined odds at or above the threshold; off at 0 or below; NULL fails."""
     name = scope.name("quota_ticket")
-    tables = {name: lambda legs: P.combined_odds_table(legs, where=scope.where, name=name)}
+    table_id = ("combined_odds", None if scope.where is None else scope.prefix)
+    tables = {name: (table_id, lambda legs: P.combined_odds_table(legs, where=scope.where, name="value"))}
     if threshold is None or threshold <= 0:
         return Rule("min_combined_odds", F.lit(True), {}, tables)
     return Rule(

@@ -73,12 +73,19 @@ def qualify(
 
 
 def with_tables(profile: DataFrame, legs: DataFrame, ticket_rules: list) -> DataFrame:
-    """Attach the rules' own per-ticket tables to the profile (all keyed, and partitioned, by ticket)."""
-    built: dict = {}
+    """Attach the rules' own per-ticket tables to the profile (all keyed, and partitioned, by ticket).
+
+    Each distinct table is built once, however many rules (or promotions) read it.
+    """
+    by_table: dict = {}
     for r in ticket_rules:
-        built.update(r.tables)
-    for _, make in built.items():
-        profile = profile.join(make(legs), KEY, "left")
+        for name, (table_id, build) in r.tables.items():
+            entry = by_table.setdefault(table_id, (build, []))
+            if name not in entry[1]:
+                entry[1].append(name)
+    for build, names in by_table.values():
+        table = build(legs).select(KEY, *[F.col("value").alias(n) for n in names])
+        profile = profile.join(table, KEY, "left")
     return profile
 
 
