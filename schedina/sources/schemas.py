@@ -1,6 +1,6 @@
 """Declared schemas of the betting inputs.
 
-Column names are the input contract: the ticket header table, the leg
+Column names are the input interface: the ticket header table, the leg
 (detail) table, the leg outcome feed and the promotion settings.
 """
 
