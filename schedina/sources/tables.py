@@ -69,10 +69,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = conform(spark.read.parquet(path), name)
     key = _SPREAD_KEYS.get(name)
     if key and "://" not in path and os.path.isfile(path):
-        df = df.repartition(spark.sparkContext.defaultParallelism, key)
+        df = df.repartition(_parallelism(spark), key)
     return df
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """Cores available to the session; the shuffle width where no SparkContext is exposed (Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class BettingTables:
     """The inputs of a promotion run, as lazily read DataFrames."""
