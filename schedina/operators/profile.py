@@ -2,8 +2,8 @@
 
 Each function returns an aggregate ``Column`` over :func:`prepared_legs`
 rows. A campaign gathers the measures its rules need and computes them in a
-single ``groupBy(ticket_key).agg(...)``, so the leg table is scanned and
-shuffled once however many rules are switched on. Everything is built in:
+single ``groupBy(ticket_key).agg(...)``, so the leg table is aggregated
+once however many rules are switched on. Everything is built in:
 ``count_if``/``min``/``max``/``bit_or`` aggregate partially map-side;
 ``collect_set`` is used only for per-ticket distinct values (copies
 collapse). Combined odds, an order-dependent product, come from their own

@@ -5,7 +5,9 @@ Every campaign is the same plan:
 1. header rules filter and de-duplicate the ticket headers (one shuffle on
    the ticket id, failing rows reduced to a key and a flag);
 2. the measures of all ticket rules are computed from the legs in one
-   ``groupBy`` on the ticket id (partial aggregation map-side);
+   ``groupBy`` on the ticket id (partial aggregation map-side); combined
+   odds, when a rule needs them, come from one extra narrow aggregation of
+   (ticket, odds) runs;
 3. the two ticket-keyed sides join without a further exchange, since both
    are hash-partitioned on the same key, and the ticket rules filter;
 4. reports project and order the qualifying tickets; leg-grain reports join
@@ -364,7 +366,8 @@ def run_promotions(tables: BettingTables, promotions: list) -> DataFrame:
     ``promotions`` are ``(campaign_id, kind, settings)``. Each promotion's
     measures live under its own prefix, masked to the legs it considers, so
     every rule of every promotion is evaluated from a single
-    ``groupBy(ticket)`` over the legs. Header rows are de-duplicated once;
+    ``groupBy(ticket)`` over the legs (plus one shared combined-odds table
+    when any promotion needs combined odds). Header rows are de-duplicated once;
     rows failing every promotion's header rules travel as a key and a flag.
     Result: one row per (promotion, qualifying ticket).
     """

@@ -188,7 +188,7 @@ def _leg_profile(spark: SparkSession, folder: str, measures, with_combined_odds:
 
 
 def ticket_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every measure the promotion rules test, per ticket, from one leg aggregation."""
+    """Every measure the promotion rules test, per ticket: one leg aggregation plus the combined-odds runs."""
     return _leg_profile(
         spark,
         folder,
