@@ -1,0 +1,2 @@
+"""Inputs and outputs: declared schemas, validated readers, ingest with quarantine, CSV reports
+and the shared work folder."""
