@@ -533,3 +533,29 @@ def campaign_payout_exposure(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum("importo_giocato"), F.lit(0)).cast("decimal(28,2)").alias("stake_eur"),
         F.coalesce(F.sum("importo_vincita_potenziale"), F.lit(0)).cast("decimal(28,2)").alias("potential_win_eur"),
     )
+
+
+def outlet_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet and promotion of the settings table: share of the outlet's tickets that qualify.
+
+    Spots outlets steering customers into promotions. The denominator is
+    every unambiguous ticket of the outlet (cleaned name), the numerator its
+    tickets qualifying for the promotion in the single-pass evaluation of all
+    promotions. Only (outlet, promotion) pairs with a qualifying ticket are
+    listed; a missing pair has share 0, so outlets are never paired with
+    every promotion. Both counts are partial aggregations per outlet, so a
+    hot outlet sends one row per task to the shuffle, and the join meets one
+    row per outlet.
+    """
+    qualifying = campaign_settings_batch(spark, folder).groupBy("nome_commerciale", "campaign_id", "kind").agg(
+        F.count(F.lit(1)).alias("n_qualifying")
+    )
+    outlets = (
+        header_view(distinct_headers(_tables(spark, folder).tickets))
+        .groupBy("nome_commerciale")
+        .agg(F.count(F.lit(1)).alias("n_tickets"))
+    )
+    return qualifying.join(outlets, "nome_commerciale").select(
+        "nome_commerciale", "campaign_id", "kind", "n_tickets", "n_qualifying",
+        F.round(F.col("n_qualifying") / F.col("n_tickets"), 6).alias("share"),
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedina.operators import results as RS
-from schedina.operators.headers import KEY
+from schedina.operators.headers import KEY, distinct_headers, header_view
 from schedina.functions import clean as clean_col
+from schedina.functions import norm
 from schedina.plans import campaigns as C
 from schedina.plans.campaign_jobs import COMBO_OUTCOMES
 from schedina.plans.sqlparts import COMBO_WHERE, HEADERS, LEGS, clean
@@ -58,3 +59,58 @@ m AS (SELECT l.k, coalesce(latest.outcome, l.outcome) AS o FROM l
 SELECT k AS id_ticket, count(*) FILTER (WHERE o = 'WI') AS eventi_wi, count(*) FILTER (WHERE o = 'LO') AS eventi_lo,
        count(*) FILTER (WHERE o = 'OP') AS eventi_op
 FROM m GROUP BY k"""
+
+
+# Settled leg outcomes: won, lost, void.
+SETTLED = ("WI", "LO", "AN")
+# Ticket status of a paid ticket.
+PAID = "PAGATO"
+
+
+def leg_result_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs of paid tickets whose settled outcome the feed later changed, for audit.
+
+    A leg is reported when its ticket is paid (status PAGATO in any case or
+    padding, unambiguous header), the leg is stored as settled (WI, LO or AN)
+    and the feed's latest outcome for its name is a different one: a won leg
+    turned lost, a leg voided after payment, a voided leg reinstated. One row
+    per leg name and stored outcome, with the number of leg rows carrying it.
+
+    Copied legs collapse in a map-side aggregation before meeting the feed,
+    and both sides of that join are already hash-partitioned on the leg
+    name, so the join itself adds no exchange; only the few changed legs are
+    shuffled again to meet the paid headers.
+    """
+    t = BettingTables.load(spark, folder)
+    stored = norm("cod_stato_esito")
+    settled = (
+        t.legs.where(stored.isin(*SETTLED))
+        .groupBy(*RS.leg_name(), stored.alias("stored_outcome"))
+        .agg(F.count(F.lit(1)).alias("leg_rows"))
+    )
+    changed = settled.join(RS.latest_outcomes(read_results(spark, folder)), RS.NAME).where(
+        F.col("outcome") != F.col("stored_outcome")
+    )
+    paid = header_view(distinct_headers(t.tickets, keep=norm("des_stato") == PAID))
+    return changed.join(paid, changed[RS.NAME[0]] == paid[KEY]).select(
+        paid["id_ticket"],
+        paid["num_conto"],
+        paid["nome_commerciale"],
+        paid["importo_vincita_potenziale"].alias("importo_vincita_eur"),
+        F.col(RS.NAME[1]).alias("betradar_id"),
+        F.col(RS.NAME[2]).alias("des_scom"),
+        F.col("stored_outcome"),
+        F.col("outcome").alias("feed_outcome"),
+        F.col("updated_at"),
+        F.col("leg_rows"),
+    )
+
+
+LEG_RESULT_CONFLICTS_SQL = f"""WITH {HEADERS}, {LEGS}, {_LATEST_SQL},
+s AS (SELECT k, bid, market, outcome, count(*) AS n FROM l WHERE outcome IN ('WI', 'LO', 'AN') GROUP BY 1, 2, 3, 4)
+SELECT h.k AS id_ticket, h.c_num_conto AS num_conto, h.c_outlet AS nome_commerciale, h.win AS importo_vincita_eur,
+       s.bid AS betradar_id, s.market AS des_scom, s.outcome AS stored_outcome, latest.outcome AS feed_outcome,
+       latest.updated_at, s.n AS leg_rows
+FROM s JOIN latest ON latest.nt = s.k AND latest.ne = s.bid AND latest.nm = s.market
+JOIN h ON h.k = s.k
+WHERE latest.outcome <> s.outcome AND upper(h.c_stato) = 'PAGATO'"""

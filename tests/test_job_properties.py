@@ -251,6 +251,20 @@ def test_payout_exposure_adds_up_the_batch(spark, sf):
     assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in batch.items()}
 
 
+def test_outlet_share_counts_qualifiers_over_outlet_tickets(spark, sf):
+    from collections import Counter
+
+    from schedina.operators.headers import distinct_headers, header_view
+    from schedina.sources.tables import BettingTables
+
+    tickets = Counter(r.nome_commerciale for r in
+                      header_view(distinct_headers(BettingTables.load(spark, sf).tickets)).collect())
+    hits = Counter((r.nome_commerciale, r.campaign_id) for r in CJ.campaign_settings_batch(spark, sf).collect())
+    got = {(r.nome_commerciale, r.campaign_id): (r.n_tickets, r.n_qualifying, r.share)
+           for r in CJ.outlet_promotion_share(spark, sf).collect()}
+    assert got == {(o, c): (tickets[o], n, round(n / tickets[o], 6)) for (o, c), n in hits.items()}
+    assert all(0 < v[2] <= 1 for v in got.values())
+
 def test_export_bundle_writes_every_report(spark, sf, scratch):
     from schedina.plans import campaigns as C
     from schedina.plans.exports import export_campaign
