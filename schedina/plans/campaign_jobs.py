@@ -120,7 +120,7 @@ REPORT_LABELS = [
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact-combo ticket report rendered as its CSV lines (and written as one UTF-8 file).
+    """The exact-combo ticket report rendered as its CSV lines (and written as ordered UTF-8 part files).
 
     Returns ``(line_no, line)``: line 1 is the header preceded by the
     byte-order mark, then one line per ticket ordered by customer and id.

@@ -14,7 +14,7 @@ from schedina.plans import analytics_jobs as AJ
 from schedina.plans import campaign_jobs as CJ
 from schedina.plans import quality_jobs as QJ
 from schedina.plans import settings_jobs as SJ
-from schedina.sources.csv_export import csv_lines
+from schedina.sources.csv_export import BOM, csv_lines, read_report_text
 from schedina.sources.tables import MissingColumnsError
 
 
@@ -277,15 +277,29 @@ def test_export_bundle_writes_every_report(spark, sf, scratch):
     assert s.n_tickets == CJ.accumulator_campaign(spark, sf).count()
     assert s.n_leg_rows == CJ.accumulator_legs(spark, sf).count()
     for name, folder in s.folders.items():
-        part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
-        data = open(os.path.join(folder, part), "rb").read()
-        assert data.startswith(b"\xef\xbb\xbf")
-    tickets = open(os.path.join(s.folders["tickets"], [f for f in os.listdir(s.folders["tickets"]) if f.startswith("part-")][0]), encoding="utf-8-sig").read().splitlines()
+        assert read_report_text(folder).startswith(BOM)
+    tickets = read_report_text(s.folders["tickets"])[len(BOM):].splitlines()
     assert len(tickets) == s.n_tickets + 1
     assert tickets[0].split(";")[-2:] == ["Importo Giocato", "Importo Vincita Potenziale"]
     # Nothing qualifies: every report is its header line alone.
     empty = C.combo_outcomes(t, ComboOutcomesSettings(event_ids=("NO-SUCH-EVENT",)))
     e = export_campaign(spark, "combo_outcomes", empty, f"{scratch}/empty")
     for folder in e.folders.values():
-        part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
-        assert len(open(os.path.join(folder, part), encoding="utf-8-sig").read().splitlines()) == 1
+        assert len(read_report_text(folder).splitlines()) == 1
+
+
+def test_report_written_as_ordered_parts(spark, scratch):
+    from schedina.sources.csv_export import report_parts, write_report_csv
+
+    n = 5000
+    lines = spark.range(1, n + 1, numPartitions=7).selectExpr("id AS line_no", "concat('row ', id) AS line")
+    # Small input would be merged into one partition; keep the range partitions apart to test their order.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        path = write_report_csv(lines.repartition(11), f"{scratch}/ordered")
+    finally:
+        spark.conf.set(key, before)
+    assert len(report_parts(path)) > 1
+    assert read_report_text(path).splitlines() == [f"row {i}" for i in range(1, n + 1)]
