@@ -145,6 +145,30 @@ def single_live_campaign(spark: SparkSession, folder: str) -> DataFrame:
     return C.single_live(_tables(spark, folder), SINGLE_LIVE).tickets
 
 
+def single_live_repeat_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose gaming accounts claimed the single-live promotion more than once.
+
+    The promotion pays each account's first qualifying ticket, so a customer
+    (code compared ignoring case and padding) holding several accounts can
+    claim it once per account. One row per such customer: claims, distinct
+    accounts, total stake of the claimed tickets and the sorted account list.
+    Blank customer codes are left out. The list is bounded by the customer's
+    accounts (one claim each), and the per-customer counts combine map-side.
+    """
+    claims = single_live_campaign(spark, folder).select(
+        F.upper("cf").alias("cf"), "num_conto", "importo_giocato"
+    ).where(F.col("cf") != "")
+    return (
+        claims.groupBy("cf")
+        .agg(
+            F.count(F.lit(1)).alias("n_claims"),
+            F.count_distinct("num_conto").alias("n_accounts"),
+            F.coalesce(F.sum("importo_giocato"), F.lit(0)).cast("decimal(28,2)").alias("stake_eur"),
+            F.array_join(F.array_sort(F.collect_set("num_conto")), ",").alias("accounts"),
+        )
+        .where(F.col("n_claims") >= 2)
+    )
+
 def single_live_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Considered legs of each account's first single-live ticket."""
     return C.single_live(_tables(spark, folder), SINGLE_LIVE).legs
@@ -190,6 +214,11 @@ SELECT w.k AS id_ticket, c_cf AS cf, c_num_conto AS num_conto, c_outlet AS nome_
        stake AS importo_giocato, win AS importo_vincita_potenziale
 FROM w"""
 
+SINGLE_LIVE_REPEAT_CLAIMS_SQL = f"""SELECT upper(cf) AS cf, count(*) AS n_claims, count(DISTINCT num_conto) AS n_accounts,
+       CAST(coalesce(sum(importo_giocato), 0) AS DECIMAL(28,2)) AS stake_eur,
+       string_agg(DISTINCT num_conto, ',' ORDER BY num_conto) AS accounts
+FROM ({SINGLE_LIVE_CAMPAIGN_SQL}) s WHERE cf <> '' GROUP BY 1 HAVING count(*) >= 2"""
+
 SINGLE_LIVE_LEGS_SQL = f"""{_SINGLE_LIVE_BASE}
 SELECT w.k AS id_ticket, c_cf AS cf, c_num_conto AS num_conto, c_outlet AS nome_commerciale, c_stato AS des_stato,
        c_vend AS data_ora_vend, w.num_eventi, cl.flg_live, cl.comp AS manifestazione, cl.bid AS betradar_id,
