@@ -251,9 +251,12 @@ def test_payout_exposure_adds_up_the_batch(spark, sf):
     assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in batch.items()}
 
 
-def test_outlet_share_counts_qualifiers_over_outlet_tickets(spark, sf):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_outlet_share_counts_qualifiers_over_outlet_tickets(spark, data_dir, scale):
     from collections import Counter
 
+    sf = f"{data_dir}/{scale}"
+
     from schedina.operators.headers import distinct_headers, header_view
     from schedina.sources.tables import BettingTables
 
