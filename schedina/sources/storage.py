@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -40,30 +40,21 @@ def named_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}"
 
 
-_SHIPPED: set[str] = set()
+def ship_package(module: str = "schedina") -> None:
+    """Make functions of this package usable by Python workers that don't have it installed.
 
+    Functions handed to Spark are then serialised whole instead of as a name to
+    import, so nothing has to be copied to the workers beforehand.
+    """
+    import sys
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for jobs that run Python on executors).
+    from pyspark import cloudpickle
 
-    When the package is not installed on the executors, a zip of it is written
-    once per application into the shared work folder and added with
-    ``addPyFile``, which is what ``--py-files`` would do at submit time.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = f"{work_root(spark)}/pyfiles-{sc.applicationId}.zip"
-    if "://" not in target:
-        with zipfile.ZipFile(target, "w") as z:
-            for root, _, files in os.walk(pkg):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(root, f)
-                        z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-        sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared work folder, and read back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -213,7 +213,7 @@ def ticket_settlement_completion(spark: SparkSession, folder: str) -> DataFrame:
     ticket's row is rewritten whenever one of its legs changes. Only tickets
     whose every leg row now has a final outcome are returned.
     """
-    ship_package(spark)
+    ship_package()
     base = state_dir(spark, "settlement", folder)
     legs = prepared_legs(read_legs(spark, folder))
     # Identical leg rows collapse into one (name, outcome, count) entry first, so a ticket's list is
