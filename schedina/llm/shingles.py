@@ -205,14 +205,15 @@ def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block:
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
-    """``row_id, doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``row_id, doc_id, n_shingles, component_id, component`` for every row of ``docs``.
 
     Documents link when their sets of ``size``-word shingles have a Jaccard
     similarity of ``percent`` / 100 or more; a text of fewer words is one
     shingle. ``component_id`` is the smallest ``doc_id`` reachable by links, the
     document's own included. Null, empty and blank texts have no shingles and no
     links. Repeated rows stay; rows with a null id have a null component unless
-    linked to one with an id. Other columns are ignored. ``row_id`` is a hash of id and text.
+    linked to one with an id. Other columns are ignored. ``row_id`` is a hash of id
+    and text; ``component`` numbers the groups by their texts alone, and is null without shingles.
     """
     spark = docs.sparkSession
     ship_package()
@@ -249,8 +250,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     least = least.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_node = least.join(named, "component").select("node", "component_id")
-    return sets.join(by_node, "node", "left").select("row_id", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    by_node = least.join(named, "component").select("node", "component", "component_id")
+    group = F.coalesce("component_id", "doc_id").alias("component_id")
+    return sets.join(by_node, "node", "left").select("row_id", "doc_id", "n_shingles", group, "component")
+
+
+def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: the one with the smallest ``doc_id``.
+
+    Rows without words are in no group and all stay.
+    """
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    groups = similar_groups(docs, size, percent).where("component is not null").groupBy("component").agg(F.min(rank).alias("first"))
+    keyed = docs.withColumn("_row", F.xxhash64(docs["doc_id"], docs["text"]))
+    has_words = F.coalesce(docs["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    chosen = keyed.where(has_words).join(groups.select(F.col("first.row_id").alias("_row")), "_row")
+    one = chosen.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))).where("_copy = 1")
+    return one.select(*docs.columns).unionByName(docs.where(~has_words))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

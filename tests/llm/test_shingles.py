@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 from schedina.llm.inputs import read_table
-from schedina.llm.shingles import document_groups, part_signatures, similar_groups
+from schedina.llm.shingles import document_groups, keep_one, part_signatures, similar_groups
 
 
 def plain_sets(texts: dict, size: int) -> dict:
@@ -81,6 +81,14 @@ def test_odd_rows(spark, odd_docs):
     assert similar_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays(spark, odd_docs):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(7, text, "b"), (5, text + " more", "a"), (5, text + " more", "a"), (None, text, "c"), (None, "alone", "d"), (None, "apart", "e"), (9, None, "f"), (9, None, "f")]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string, component string"))
+    assert sorted(r.component for r in kept.collect()) == ["a", "d", "e", "f", "f"]
+    assert keep_one(odd_docs).columns == odd_docs.columns and keep_one(odd_docs.limit(0)).count() == 0
+
+
 def test_sample_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     texts = {r.doc_id: r.text for r in read_table(spark, folder, "documents").collect()}
