@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,16 @@ from pyspark.sql import types as T
 from schedina.llm.inputs import read_table, tokenizer_file
 from schedina.sources.storage import ship_package
 
-#: Unicode's White_Space characters
-WHITE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-REMEMBERED = 1 << 20
+#: Unicode's white space beyond ASCII
+WIDE_SPACE = "\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: a word with the white space before it; after a wide space, further white space belongs to the same run
+WORD = rf"\s*+\S++(?:(?<=[{WIDE_SPACE}])\s++\S*+)*+|\s++"
+#: words kept between tasks, and rows handled at a time; both bound a worker's memory
+REMEMBERED, ROWS = 1 << 19, 2000
 
 
 class WordIds(dict):
-    """Ids of every distinct word met so far."""
+    """Ids of every distinct word met so far, packed as 32-bit numbers."""
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
@@ -40,18 +43,24 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def of(self, words: list[str]) -> list[list[int]]:
+    def of(self, words: list[str]) -> list[bytes]:
         """The ids of each word; only words not seen before are encoded."""
-        if len(self) > REMEMBERED:  # keeps a long-lived worker's memory bounded
+        if len(self) > REMEMBERED:
             self.clear()
         new = [w for w in words if w not in self]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
-            encoded = self.tokenizer.encode_batch(part, add_special_tokens=False)
-            self.update(zip(part, (e.ids for e in encoded)))
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.update(zip(part, (array("i", e.ids).tobytes() for e in encoded)))
         return [self[w] for w in words]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions ``starts[i] .. starts[i] + sizes[i]``, one run after another."""
     ends = np.cumsum(sizes)
@@ -62,8 +71,8 @@ def _ids_of_lists(words: pa.ListArray, table: WordIds) -> pa.LargeListArray:
     """One list of ids for each list of words."""
     coded = pc.dictionary_encode(pc.list_flatten(words))
     ids = table.of(coded.dictionary.to_pylist())
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), np.int32)
     at = coded.indices.to_numpy(zero_copy_only=False)
     taken = sizes[at]
     before = np.concatenate([[0], np.cumsum(taken)])
@@ -89,13 +98,12 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         kept = shared.value  # one object in each Python worker, so later tasks find the words of earlier ones
         if "words" not in kept:
             kept["words"] = WordIds(kept["vocabulary"])
-        for batch in batches:
+        for batch in _parts(batches):
             ids = _ids_of_lists(batch.column(batch.num_columns - 1), kept["words"]).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
 
     rest = docs.drop("text", "ids")
-    text = F.coalesce(docs["text"], F.lit(""))
-    words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, f"(?<=[^{WHITE}])(?=[{WHITE}])"))
+    words = F.regexp_extract_all(F.coalesce(docs["text"], F.lit("")), F.lit(WORD), F.lit(0))
     rows = docs.select(*[docs[c] for c in rest.columns], words.alias("ids"))
     return rows.mapInArrow(encoded, T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
@@ -126,7 +134,7 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces.value, pa.large_binary())
-        for batch in batches:
+        for batch in _parts(batches):
             ids = batch.column("ids")
             joined = table.take(pc.list_flatten(ids))
             at = np.frombuffer(joined.buffers()[1], np.int64)[: len(joined) + 1]
