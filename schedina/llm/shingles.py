@@ -70,8 +70,8 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
         length = min(size, n)
         joined = np.full(n - length + 1, length, np.uint64)
         for i in range(length):
-            joined = _mix(joined * _ODD[0] + own[i : n - length + 1 + i])
-        yield np.unique(joined)
+            joined = joined * _ODD[0] + own[i : n - length + 1 + i]
+        yield np.unique(_mix(joined))
 
 
 def _size_class(n: float) -> int:
@@ -110,8 +110,9 @@ class Lists:
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")
         self.owners = owner[order]
-        self.shingles, self.starts = np.unique(values[order], return_index=True)
+        self.shingles, self.starts, place = np.unique(values[order], return_index=True, return_inverse=True)
         self.ends = np.append(self.starts[1:], len(values))
+        self.entries = place * len(sets) + self.owners  # in ascending order, for probing
 
     def similar(self, own: np.ndarray, percent: int) -> np.ndarray:
         """Sets similar to ``own``, whose shingles are all in the lists."""
@@ -119,26 +120,30 @@ class Lists:
         at = at[np.argsort(self.ends[at] - self.starts[at])]
         required = -(-percent * len(own) // 100)
         merged = len(own) - required + 1  # a similar set is in one of these at least
-        gather = lambda lists: np.concatenate([self.owners[self.starts[i] : self.ends[i]] for i in lists])
-        count = np.bincount(gather(at[:merged]), minlength=len(self.sizes))
+        count = self._merge(at[:merged])
         close = (count > 0) & (self.sizes * 100 >= percent * len(own)) & (len(own) * 100 >= percent * self.sizes)
-        found = np.flatnonzero(close)
-        if len(found) * 8 > len(self.sizes):  # most sets are wanted: reading a list beats probing it
-            count += np.bincount(gather([*at[merged:], at[0]]), minlength=len(self.sizes))
-            count -= np.bincount(gather(at[:1]), minlength=len(self.sizes))
-        else:
-            for i in at[merged:]:
-                held = self.owners[self.starts[i] : self.ends[i]]
-                place = np.searchsorted(held, found)
-                count[found] += held[np.minimum(place, len(held) - 1)] == found
+        found, rest = np.flatnonzero(close), at[merged:]
+        if len(found) * 16 > len(self.sizes):  # most sets are wanted: reading the lists beats probing them
+            count += self._merge(rest)
+        elif len(rest):
+            wanted = rest[:, None] * len(self.sizes) + found
+            place = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            count[found] += (self.entries[place] == wanted).sum(axis=0)
         union = len(own) + self.sizes[found] - count[found]
         return found[100 * count[found] >= percent * union]
 
+    def _merge(self, lists: np.ndarray) -> np.ndarray:
+        """In how many of ``lists`` each set is."""
+        held = [self.owners[a:b] for a, b in zip(self.starts[lists], self.ends[lists])]
+        return np.bincount(np.concatenate(held) if held else np.array([], np.int64), minlength=len(self.sizes))
+
 
 def link_block(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the block's similar sets as they are joined by all links: each to its group's first set."""
     lists, first = Lists(sets), np.arange(len(sets))
     for i, own in enumerate(sets):
+        if not first.any():
+            break  # all are in one group already
         groups = np.unique(first[lists.similar(own, percent)])
         if len(groups) > 1:
             first[np.isin(first, groups)] = groups[0]
@@ -157,8 +162,9 @@ def _candidates(sets: DataFrame) -> DataFrame:
         sets.select("node", F.explode("classes").alias("c")).where("c.need <= 0")
         .select("node", "c.size_class", "c.need", (-F.col("c.size_class").cast("long") - 1).alias("signature"))
     )
-    lengths = rows.select("signature", "node").groupBy("signature").agg(F.count("node").alias("n")).where("n > 1")
-    met = materialised(rows.join(_small(materialised(lengths, "lists")), "signature").distinct(), "lists")
+    same, by_node = Window.partitionBy("signature"), Window.partitionBy("signature").orderBy("node")
+    once = rows.withColumn("before", F.lag("node").over(by_node)).where("before is null or before != node").drop("before")
+    met = materialised(once.withColumn("n", F.count("node").over(same)).where("n > 1"), "lists")
     long = F.col("n") > LONG_LIST
     spare = met.groupBy("node", "size_class").agg((F.first("need") - F.count_if(long)).alias("spare"))
     met = met.join(spare, ["node", "size_class"])
@@ -175,15 +181,18 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(crowded.join(first, "signature").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
-def _search(members: DataFrame, percent: int) -> DataFrame:
-    """Links found within each ``cluster, block`` of ``members`` (``node, shingles``)."""
+def _search(members: DataFrame, percent: int, tasks: int) -> DataFrame:
+    """Links found within each ``cluster, block`` of ``members`` (``node, shingles``), dealt to ``tasks`` groups."""
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
-        found = link_block(group["node"].to_numpy(), [np.asarray(s).view(np.uint64) for s in group["shingles"]], percent)
+        found = []
+        for _, block in group.groupby(["cluster", "block"]):
+            block = block.drop_duplicates("node")
+            found += link_block(block["node"].to_numpy(), [np.asarray(s).view(np.uint64) for s in block["shingles"]], percent)
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return members.groupBy("cluster", "block").applyInPandas(links, "a long, b long")
+    task = F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks))
+    return members.groupBy(task.alias("task")).applyInPandas(links, "a long, b long")
 
 
 def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block: int) -> DataFrame:
@@ -192,7 +201,9 @@ def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block:
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * SHARED) == 0
     blocks = F.when(shared, everywhere).otherwise(F.array(own))
-    links = materialised(_search(members.withColumn("block", F.explode(blocks)), percent), "links")
+    members = materialised(members, "members")
+    tasks = members.count() * 10 // block + 1  # so that no task holds much more than one block
+    links = materialised(_search(members.withColumn("block", F.explode(blocks)), percent, tasks), "links")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -201,7 +212,7 @@ def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block:
     sizes = named.groupBy("cluster", "component").agg(F.count("node").alias("n"))
     main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("m")).select("cluster", F.col("m.component").alias("main"))
     again = named.join(main, "cluster").withColumn("block", F.explode(F.when(F.col("component") != F.col("main"), everywhere).otherwise(F.array(own))))
-    return links.unionByName(_search(again.select("cluster", "block", "node", "shingles"), percent))
+    return links.unionByName(_search(again.select("cluster", "block", "node", "shingles"), percent, tasks))
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
@@ -220,11 +231,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, seen = [], set()
             for s in shingle_sets(batch.pop("text").tolist(), size):
                 node = int(_mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None
-                classes = [{"size_class": c, "need": need, "signatures": sig} for c, need, sig in part_signatures(s, percent)] if len(s) else []
-                rows.append((len(s), node, classes))
+                found = part_signatures(s, percent) if len(s) and node not in seen else []  # copies say the same
+                seen.add(node)
+                rows.append((len(s), node, [{"size_class": c, "need": need, "signatures": sig} for c, need, sig in found]))
             found = pd.DataFrame(rows, columns=["n_shingles", "node", "classes"], index=batch.index)
             yield pd.concat([batch, found.astype({"node": "Int64"})], axis=1)
 
@@ -235,8 +247,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
 
     clusters = connected_components(spark, _candidates(sets.where("node is not null")))
     one_row = sets.join(_small(clusters), "node").groupBy("node").agg(F.min("row_id").alias("row_id"), F.first("component").alias("cluster"))
-    blocks = F.ceil(F.count("node").over(Window.partitionBy("cluster")) / block).cast("int")
-    wanted = materialised(one_row.withColumn("blocks", blocks), "clusters")
+    one_row = materialised(one_row, "clusters")
+    blocks = one_row.groupBy("cluster").agg(F.ceil(F.count("node") / block).cast("int").alias("blocks"))
+    wanted = one_row.join(blocks, "cluster")
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
