@@ -4,7 +4,11 @@
     python -m schedina run accumulator_campaign /data/betting --show 20
     python -m schedina run exact_combo_campaign /data/betting --parquet /data/out/exact_combo
 
-A job is any public function of the job modules taking ``(spark, folder)``.
+    python -m schedina promotion exact_combo /data/betting /data/reports --set event_ids=123,456 --set min_leg_odds=1.8
+
+A job is any public function of the job modules taking ``(spark, folder)``. ``promotion`` runs one
+promotion with its own settings (the fields of its class in ``plans/settings.py``)
+and writes its reports.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from schedina.plans import analytics_jobs, campaign_jobs, quality_jobs, result_jobs, rule_jobs, settings_jobs
+from schedina.plans.campaigns import RUNNERS
+from schedina.plans.exports import export_campaign
+from schedina.plans.settings import settings_from_text
+from schedina.sources.tables import BettingTables
 from schedina.streaming import jobs as streaming_jobs
 
 JOB_MODULES = [campaign_jobs, rule_jobs, quality_jobs, analytics_jobs, result_jobs, settings_jobs, streaming_jobs]
@@ -54,7 +62,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding tickets.parquet, ticket_legs.parquet, ...")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--parquet", help="write the result as Parquet into this new folder")
+    promo = sub.add_parser("promotion", help="run a promotion with own settings and write its reports")
+    promo.add_argument("kind", choices=sorted(RUNNERS))
+    promo.add_argument("folder", help="folder holding tickets.parquet and ticket_legs.parquet")
+    promo.add_argument("out", help="folder for the reports")
+    promo.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting; commas separate list entries")
     args = ap.parse_args(argv)
+    if args.cmd == "promotion":
+        settings = settings_from_text(args.kind, dict(entry.split("=", 1) for entry in args.set))
+        spark = session(f"schedina-{args.kind}")
+        run_summary = export_campaign(spark, args.kind, RUNNERS[args.kind](BettingTables.load(spark, args.folder), settings), args.out)
+        print(f"{run_summary.n_tickets} tickets, {run_summary.n_customers} customers, {run_summary.n_outlets} outlets, {run_summary.n_leg_rows} legs")
+        return 0
     registry = jobs()
     if args.cmd == "list":
         for name in sorted(registry):

@@ -47,10 +47,11 @@ def min_odds(where: Column | None = None) -> Column:
     return F.min(_v("odds", where))
 
 
-# Odds are multiples of 0.01, so any factor other than +-1 and 0 moves the running product's magnitude by at
-# least 1.01 (or 0.99) per step; after this many repetitions of one value the product is 0 or +-infinity
-# whatever it started from, and further repetitions can only flip its sign.
-ODDS_RUN_CAP = 150_000
+def _times(start: Column, value: Column, n: Column) -> Column:
+    """``start`` multiplied ``n`` times by ``value``, one by one; nesting the repetitions keeps their arrays short."""
+    by = lambda total, count: F.aggregate(F.array_repeat(F.lit(0), count.cast("int")), total, lambda t, _: t * value)
+    thousands = F.array_repeat(F.lit(0), F.floor(n / 1000).cast("int"))
+    return by(F.aggregate(thousands, start, lambda total, _: by(total, F.lit(1000))), n % 1000)
 
 
 def combined_odds_table(prepared: DataFrame, key: str = KEY, where: Column | None = None,
@@ -60,23 +61,19 @@ def combined_odds_table(prepared: DataFrame, key: str = KEY, where: Column | Non
     The legs are first counted per (ticket, odds value), so repeated rows and
     copies collapse map-side; each ticket then holds one (value, count) run
     per distinct odds value, never its raw rows. Runs are multiplied in
-    ascending order, each value as many times as it occurs, a run being cut
-    to ``ODDS_RUN_CAP`` repetitions (keeping its parity) where the product
-    is already saturated, so the result is the exact left-to-right product.
+    ascending order, each value as many times as it occurs, so the result is
+    the exact left-to-right product.
     """
     legs = prepared if where is None else prepared.where(where)
     runs = legs.groupBy(key, "odds").agg(F.count(F.lit(1)).alias("n"))
-    cap = F.when(F.col("n") <= ODDS_RUN_CAP, F.col("n")).otherwise(
-        F.lit(ODDS_RUN_CAP) + F.pmod(F.col("n") - F.lit(ODDS_RUN_CAP), F.lit(2))
-    )
     per = runs.groupBy(key).agg(
         F.max(F.col("odds").isNull()).alias("_void"),
-        F.collect_list(F.when(F.col("odds").isNotNull(), F.struct(F.col("odds").alias("v"), cap.alias("n")))).alias("_runs"),
+        F.collect_list(F.when(F.col("odds").isNotNull(), F.struct(F.col("odds").alias("v"), "n"))).alias("_runs"),
     )
     product = F.aggregate(
         F.array_sort("_runs"),
         F.lit(1.0).cast("double"),
-        lambda acc, r: F.aggregate(F.sequence(F.lit(1), r["n"].cast("int")), acc, lambda a, _: a * r["v"]),
+        lambda total, run: _times(total, run["v"], run["n"]),
     )
     return per.select(key, round_half_up_3(F.when(~F.col("_void"), product)).alias(name))
 
@@ -91,10 +88,15 @@ def count_not_in(column: str, values: Sequence[str], where: Column | None = None
     return _if(~F.col(column).isin(list(values)), where)
 
 
-def event_set_mask(event_ids: Sequence[str], where: Column | None = None) -> Column:
-    """Bit ``i`` set when some leg carries the i-th listed event (up to 62 events)."""
-    if len(event_ids) > 62:
-        raise ValueError("event sets are limited to 62 ids")
+MASK_BITS = 62
+
+
+def event_set_masks(event_ids: Sequence[str], where: Column | None = None) -> list[Column]:
+    """One mask for each 62 listed events; bit ``i`` is set when some leg carries the mask's i-th event."""
+    return [_event_mask(event_ids[i : i + MASK_BITS], where) for i in range(0, len(event_ids), MASK_BITS)]
+
+
+def _event_mask(event_ids: Sequence[str], where: Column | None) -> Column:
     pos = F.array_position(F.array(*[F.lit(e) for e in event_ids]), F.col("bid"))
     bit = F.when(pos > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), (pos - 1).cast("int")))
     return F.coalesce(F.bit_or(_v(bit, where)), F.lit(0).cast("bigint"))

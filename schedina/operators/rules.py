@@ -164,19 +164,18 @@ def exact_event_set(event_ids: Sequence[str], scope: Scope = ALL_LEGS) -> Rule:
     """
     ids = clean_list(event_ids)
     n = len(ids)
-    full = (1 << n) - 1
-    cond = (
-        (scope.col("n_legs") == F.lit(n))
-        & (scope.col("n_in_event_set") == F.lit(n))
-        & (scope.col("event_set_mask") == F.lit(full).cast("bigint"))
-    )
+    masks = {f"event_set_mask{i or ''}": mask for i, mask in enumerate(P.event_set_masks(ids, scope.where))}
+    cond = (scope.col("n_legs") == F.lit(n)) & (scope.col("n_in_event_set") == F.lit(n))
+    for i, name in enumerate(masks):
+        full = (1 << min(P.MASK_BITS, n - i * P.MASK_BITS)) - 1
+        cond = cond & (scope.col(name) == F.lit(full).cast("bigint"))
     return Rule(
         "exact_event_set",
         cond,
         {
             scope.name("n_legs"): P.n_legs(scope.where),
             scope.name("n_in_event_set"): P.count_in("bid", ids, scope.where),
-            scope.name("event_set_mask"): P.event_set_mask(ids, scope.where),
+            **{scope.name(name): mask for name, mask in masks.items()},
         },
     )
 

@@ -21,6 +21,7 @@ from schedina.operators import rules as R
 from schedina.operators.headers import KEY, distinct_headers, header_view
 from schedina.operators.legs import prepared_legs
 from schedina.plans import campaigns as C
+from schedina.plans.exports import export_campaign, report_folder
 from schedina.plans.settings import (
     AccumulatorSettings,
     ComboOutcomesSettings,
@@ -36,6 +37,7 @@ from schedina.plans.sqlparts import (
     HEADERS,
     LEGS,
 )
+from schedina.sources.csv_export import csv_lines, write_report_csv
 from schedina.sources.tables import BettingTables
 
 EXACT_COMBO = ExactComboSettings(event_ids=("29000011", "29000012", "29000013"), min_leg_odds=1.5)
@@ -50,12 +52,18 @@ def _tables(spark: SparkSession, folder: str) -> BettingTables:
     return BettingTables.load(spark, folder)
 
 
+def _delivered(spark: SparkSession, folder: str, kind: str, settings, main: str = "tickets") -> DataFrame:
+    """Run a promotion, write its reports and counts under the shared work folder, and return the ``main`` report."""
+    result = C.RUNNERS[kind](_tables(spark, folder), settings)
+    return export_campaign(spark, kind, result, report_folder(spark, folder, f"{kind}-{main}"), main).report
+
+
 # ---------------------------------------------------------------- exact combo
 
 
 def exact_combo_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket report of the exact-combo promotion, ordered by customer and ticket."""
-    return C.exact_combo(_tables(spark, folder), EXACT_COMBO).tickets
+    return _delivered(spark, folder, "exact_combo", EXACT_COMBO)
 
 
 def exact_combo_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +74,7 @@ def exact_combo_legs(spark: SparkSession, folder: str) -> DataFrame:
 def exact_combo_outlet_report(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-combo tickets staking 5 to 100 euros, with status and outlet, ordered by outlet."""
     s = ExactComboSettings(event_ids=EXACT_COMBO.event_ids, min_leg_odds=1.5, stake_min=5, stake_max=100)
-    return C.exact_combo(_tables(spark, folder), s).extras["by_outlet"]
+    return _delivered(spark, folder, "exact_combo", s, "by_outlet")
 
 
 def exact_combo_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,15 +133,12 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``(line_no, line)``: line 1 is the header preceded by the
     byte-order mark, then one line per ticket ordered by customer and id.
     """
-    from schedina.sources.csv_export import csv_lines, write_report_csv
-    from schedina.sources.storage import fresh_dir
-
     r = C.exact_combo(_tables(spark, folder), EXACT_COMBO)
     rows = r.qualified.select(
         "id_ticket", "num_conto", "cf", "nome_commerciale", "data_ora_vend", "mercato", *C.MONEY
     )
     lines = csv_lines(spark, rows, [F.col("cf"), F.col("id_ticket")], REPORT_LABELS)
-    write_report_csv(lines, fresh_dir(spark, "exact_combo_report"))
+    write_report_csv(lines, report_folder(spark, folder, "exact_combo_csv"))
     return lines
 
 
@@ -142,7 +147,7 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_live_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's first one-leg live football ticket in the listed competitions."""
-    return C.single_live(_tables(spark, folder), SINGLE_LIVE).tickets
+    return _delivered(spark, folder, "single_live", SINGLE_LIVE)
 
 
 def single_live_repeat_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +249,7 @@ FROM ranked WHERE rn = 1 AND stake >= 10"""
 
 def accumulator_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket report of the accumulator promotion, ordered by outlet, customer and ticket."""
-    return C.accumulator(_tables(spark, folder), ACCUMULATOR).tickets
+    return _delivered(spark, folder, "accumulator", ACCUMULATOR)
 
 
 def accumulator_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +318,7 @@ WHERE h.sold_at >= TIMESTAMP '2026-05-01 00:00:00' AND h.is_sistema = 0 AND h.nu
 
 def combo_outcomes_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Combo-outcome tickets with won and lost leg counts, as a leaderboard."""
-    return C.combo_outcomes(_tables(spark, folder), COMBO_OUTCOMES).tickets
+    return _delivered(spark, folder, "combo_outcomes", COMBO_OUTCOMES)
 
 
 def combo_outcomes_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,29 +465,19 @@ FROM q GROUP BY 1"""
 def combined_odds_threshold_for_budget(spark: SparkSession, folder: str, budget: int = 1000) -> DataFrame:
     """Smallest combined-odds threshold on a 0.5 grid keeping accumulator qualifiers within the budget.
 
-    n(t) is non-increasing in t, so the answer is the grid step right above
-    the budget-th largest combined odds. Each ticket is binned to the highest
-    grid step it reaches; one aggregation over those bins (bounded by the
-    number of distinct steps, not by tickets) plus a running sum gives n(t)
-    for every step at once.
+    Only the budget + 1 largest combined odds decide it: the threshold is the
+    grid step right above the smallest of them. Spark keeps that many per task
+    and merges them, so neither sorting nor binning all tickets is needed.
     """
-    from pyspark.sql import Window
-
-    q = C.accumulator(_tables(spark, folder), ACCUMULATOR).qualified.where(F.col("quota_ticket").isNotNull())
+    q = C.accumulator(_tables(spark, folder), ACCUMULATOR).qualified
     # Highest grid step k (threshold k/2) each ticket reaches; 2 * odds is exact in floating point.
     step = F.floor(F.col("quota_ticket") * 2).cast("bigint")
-    bins = q.groupBy(step.alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    # n_at(k) = tickets reaching step k or higher. The bins are one row per distinct step of
-    # combined odds, a small set however many tickets there are, so one ordered window is cheap.
-    w = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = bins.select("k", "n", F.sum("n").over(w).alias("n_at"))
-    # The answer is one step above the highest step whose count still exceeds the budget;
-    # its count is that step's cumulative count minus the step's own tickets.
-    over = F.max(F.when(F.col("n_at") > budget, F.struct("k", "n_at", "n")))
-    total = F.coalesce(F.sum(F.when(F.col("k") >= 1, F.col("n"))), F.lit(0))
-    return cum.agg(over.alias("o"), total.alias("total")).select(
-        (F.coalesce(F.col("o.k") + 1, F.lit(1)) / F.lit(2.0)).alias("threshold"),
-        F.coalesce(F.col("o.n_at") - F.col("o.n"), F.col("total")).cast("bigint").alias("n_tickets"),
+    top = q.select(step.alias("k")).where("k >= 1").orderBy(F.desc("k")).limit(budget + 1)
+    kept = top.agg(F.count("k").alias("n"), F.min("k").alias("low"), F.collect_list("k").alias("steps"))
+    over = F.col("n") > budget
+    return kept.select(
+        (F.when(over, F.col("low") + 1).otherwise(1) / F.lit(2.0)).alias("threshold"),
+        F.when(over, F.size(F.filter("steps", lambda k: k > F.col("low")))).otherwise(F.col("n")).cast("bigint").alias("n_tickets"),
     )
 
 

@@ -227,7 +227,7 @@ def first_ticket_per_account(candidates: DataFrame, payload: list[str]) -> DataF
 
 def single_live(tables: BettingTables, s: SingleLiveSettings) -> CampaignResult:
     cands = single_live_candidates(tables, s).select(
-        KEY, *HEAD, "num_eventi", "sold_at", *MONEY, "manifestazioni",
+        KEY, *HEAD, "num_eventi", "n_legs", "sold_at", *MONEY, "manifestazioni",
         F.col("first_leg.flg_live").alias("flg_live"),
         F.col("first_leg.mercato").alias("mercato"),
         F.col("first_leg.quota_evento").alias("quota"),

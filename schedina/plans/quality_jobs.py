@@ -13,7 +13,7 @@ from schedina.plans.sqlparts import LEGS, clean as sql_clean, eur, sold_at
 from schedina.sources.schemas import LEG_COLUMNS, TICKET_COLUMNS
 from schedina.sources.ingest import ingest
 from schedina.sources.storage import fresh_dir
-from schedina.sources.tables import BettingTables, MissingColumnsError, read_legs, read_tickets, table_path
+from schedina.sources.tables import BettingTables, require_all, read_legs, read_tickets, table_path
 
 # ---------------------------------------------------------------- normalised views
 
@@ -75,17 +75,13 @@ def schema_report(spark: SparkSession, frames: dict[str, DataFrame], strict: boo
     """
     required = {"tickets": TICKET_COLUMNS, "ticket_legs": LEG_COLUMNS}
     rows = []
-    missing: dict[str, list[str]] = {}
     for table, cols in required.items():
         fields = {f.name: f for f in frames[table].schema.fields}
         for c in cols:
             f = fields.get(c)
             rows.append((table, c, f is not None, f.dataType.simpleString() if f is not None else None))
-            if f is None:
-                missing.setdefault(table, []).append(c)
-    if strict and missing:
-        table, cols = next(iter(missing.items()))
-        raise MissingColumnsError(table, cols)
+    if strict:
+        require_all(frames)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

@@ -287,19 +287,13 @@ FROM l GROUP BY raw_id"""
 def ticket_measures_on_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Every leg row with its ticket's leg count, won and lost legs and combined odds.
 
-    Counts are window aggregates over the ticket; combined odds come from
-    the per-ticket odds table joined on the ticket id.
+    Measures combine map-side to one row per ticket and are joined back, so a
+    ticket with very many legs never has to fit in one task.
     """
     legs = prepared_legs(read_legs(spark, folder))
-    by_ticket = Window.partitionBy("id_ticket")
-    measured = legs.select(
-        "id_ticket",
-        F.col("bid").alias("betradar_id"),
-        P.n_legs().over(by_ticket).alias("n_legs"),
-        P.count_outcome("WI").over(by_ticket).alias("eventi_wi"),
-        P.count_outcome("LO").over(by_ticket).alias("eventi_lo"),
-    )
-    return measured.join(P.combined_odds_table(legs, key="id_ticket"), "id_ticket", "left")
+    measures = {"n_legs": P.n_legs(), "eventi_wi": P.count_outcome("WI"), "eventi_lo": P.count_outcome("LO")}
+    per_ticket = P.profile(legs, measures, key="id_ticket").join(P.combined_odds_table(legs, key="id_ticket"), "id_ticket", "left")
+    return legs.select("id_ticket", F.col("bid").alias("betradar_id")).join(per_ticket, "id_ticket")
 
 
 TICKET_MEASURES_ON_LEGS_SQL = f"""WITH {LEGS},

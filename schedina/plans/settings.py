@@ -163,12 +163,29 @@ def settings_from_row(row: Mapping[str, Any]):
         if name not in allowed:
             continue
         v = row.get(column)
-        if v is None:
+        if v is None and name != "min_leg_odds":  # null switches this rule off; the others are off by default
             continue
         kwargs[name] = v
     return cls(**kwargs)
 
 
+def settings_from_text(kind: str, values: Mapping[str, str]):
+    """Settings of a promotion from ``name: text`` entries; an empty text switches a rule off."""
+    types = {f.name: str(f.type) for f in fields(_BY_KIND[kind])}
+    unknown = sorted(set(values) - set(types))
+    if unknown:
+        raise ValueError(f"{kind} has no setting {', '.join(unknown)}; it has {', '.join(types)}")
+
+    def read(name: str, text: str) -> Any:
+        if types[name].startswith("tuple"):
+            return tuple(part for part in text.split(",") if part.strip())
+        if not text:
+            return None
+        return next((convert(text) for kind_, convert in (("int", int), ("float", float)) if types[name].startswith(kind_)), text)
+
+    return _BY_KIND[kind](**{name: read(name, text) for name, text in values.items()})
+
+
 @dataclass(frozen=True)
 class NamedSettings:
     campaign_id: str

@@ -40,6 +40,22 @@ def named_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}"
 
 
+def kind_of_path(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"`` or None for what is at ``path``, in whatever file system it names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(at):
+        return None
+    return "folder" if fs.getFileStatus(at).isDirectory() else "file"
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what the folder ``path`` holds."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(at))
+
+
 def ship_package(module: str = "schedina") -> None:
     """Make functions of this package usable by Python workers that don't have it installed.
 

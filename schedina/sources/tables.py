@@ -8,11 +8,10 @@ still reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +35,23 @@ def require_columns(df: DataFrame, table: str, required: Sequence[str]) -> None:
         raise MissingColumnsError(table, missing)
 
 
+def require_all(tables: dict[str, DataFrame]) -> None:
+    """Fail, naming the missing columns of every table that lacks some."""
+    lacking = {name: [c for c in SCHEMAS[name].fieldNames() if c not in set(df.columns)] for name, df in tables.items()}
+    lacking = {name: missing for name, missing in lacking.items() if missing}
+    if len(lacking) == 1:
+        raise MissingColumnsError(*next(iter(lacking.items())))
+    if lacking:
+        raise MissingColumnsError(" and ".join(lacking), [f"{name}.{c}" for name, missing in lacking.items() for c in missing])
+
+
+def _readable(c: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``c`` as ``want``, null where it can't be read; text such as ``"12.0"`` counts as the whole number 12."""
+    if isinstance(have, T.StringType) and isinstance(want, T.IntegralType):
+        c = F.trim(c).try_cast("decimal(38,10)")
+    return c.try_cast(want)
+
+
 def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Validate and cast ``df`` to the declared schema of ``table``."""
     schema = schema or SCHEMAS[table]
@@ -44,7 +60,7 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
     for f in schema.fields:
         c = F.col(f.name)
         if df.schema[f.name].dataType != f.dataType:
-            c = c.cast(f.dataType)
+            c = _readable(c, df.schema[f.name].dataType, f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -53,32 +69,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-_SPREAD_KEYS = {"tickets": "id_ticket", "ticket_legs": "id_ticket", "leg_results": "id_ticket"}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the declared schema of ``name``.
-
-    A table kept as one Parquet file is scanned by one task per row group,
-    which would leave most cores idle while rows are cleaned and combined;
-    such a table is hash-spread by ticket id across the session's cores right
-    after the scan (a small shuffle of one file). Tables stored as folders of
-    part files (the normal case at scale) are read as they are.
-    """
-    path = table_path(folder, name)
-    df = conform(spark.read.parquet(path), name)
-    key = _SPREAD_KEYS.get(name)
-    if key and "://" not in path and os.path.isfile(path):
-        df = df.repartition(_parallelism(spark), key)
-    return df
-
-
-def _parallelism(spark: SparkSession) -> int:
-    """Cores available to the session; the shuffle width where no SparkContext is exposed (Spark Connect)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Read ``<folder>/<name>.parquet`` (one file or a folder of them) with the declared schema of ``name``."""
+    return conform(spark.read.parquet(table_path(folder, name)), name)
 
 
 @dataclass(frozen=True)
@@ -88,6 +81,12 @@ class BettingTables:
     tickets: DataFrame
     legs: DataFrame
 
+    @classmethod
+    def from_frames(cls, tickets: DataFrame, legs: DataFrame) -> "BettingTables":
+        """Tables from any source, such as :func:`read_jdbc`, brought to the declared schemas."""
+        require_all({"tickets": tickets, "ticket_legs": legs})
+        return cls(tickets=conform(tickets, "tickets"), legs=conform(legs, "ticket_legs"))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BettingTables":
         return cls(
@@ -123,8 +122,8 @@ def read_jdbc(
 
     ``predicates`` split the table into disjoint slices (for example one
     sale-day range each) so that no single connection carries the table.
-    The result is conformed to the declared schema of ``table``'s role
-    (``tickets`` or ``ticket_legs``) by the caller via :func:`conform`.
+    :meth:`BettingTables.from_frames` brings tickets and legs read this way to
+    their declared schemas, after which every promotion runs on them.
     """
     if not predicates:
         raise ValueError("give at least one predicate so the read is split across tasks")

@@ -6,20 +6,15 @@ everything available (``trigger(availableNow=True)``). Calling a job again
 resumes from its checkpoint: files already processed are not read again and
 new files are. The returned DataFrame is the job's current result table.
 
-Keyed state is maintained by built-in streaming aggregations wherever the
-semantics allow (``max(struct)`` for latest-wins, ``min``/``max`` of whole
-rows for header de-duplication, counts); only the ticket settlement tracker,
-whose per-ticket rule needs all legs together, uses
-``applyInPandasWithState``.
+Keyed state is maintained by built-in streaming aggregations
+(``max(struct)`` for latest-wins, ``min``/``max`` of whole rows for header
+de-duplication, counts); no job runs Python on executors.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from schedina.functions import clean, norm, parse_sale_time
 from schedina.operators import rules as R
@@ -30,7 +25,7 @@ from schedina.operators.selection import first_per_group
 from schedina.plans.campaign_jobs import ACCUMULATOR, SINGLE_LIVE
 from schedina.plans.campaigns import considered_legs
 from schedina.sources.schemas import TICKET_COLUMNS, TICKET_SCHEMA
-from schedina.sources.storage import ship_package
+from schedina.sources.storage import kind_of_path, materialised
 from schedina.sources.tables import read_legs
 from schedina.plans.sqlparts import ACCUMULATOR_WHERE, HEADERS, LEGS
 from schedina.plans.sqlparts import clean as sql_clean
@@ -74,42 +69,34 @@ def _is_late() -> "F.Column":
     return F.col("received_at") > F.col("esito_ts") + F.expr(f"INTERVAL {LATE_AFTER}")
 
 
+def _feed_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """All feed rows so far, with ``late``: whether they arrived over six hours after their event time.
+
+    The stream keeps no state and lands in Spark's exactly-once file sink, on-time
+    and late rows in partitions of their own. Files may arrive in any order.
+    """
+    base = state_dir(spark, "feed_by_lateness", folder)
+    src = stream_table(spark, folder, "leg_results").withColumn("late", F.coalesce(_is_late(), F.lit(False)))
+    sink = src.writeStream.format("parquet").option("path", f"{base}/table").partitionBy("late").outputMode("append")
+    run_available(sink, f"{base}/checkpoint")
+    return spark.read.schema(src.schema).parquet(f"{base}/table")
+
+
 def settled_legs_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly settlements by outcome (WI, LO, AN), by event time, without late updates.
 
-    A row is late when it arrived more than six hours after its event time;
-    late rows are set aside by :func:`late_result_quarantine`. On-time rows
-    arrive in order, so with a seven-hour watermark no on-time row is ever
-    behind it, while the dedup and window state of old hours is released.
+    Late rows are set aside by the same run and read by
+    :func:`late_result_quarantine`. Re-delivered copies count once.
     """
-    base = state_dir(spark, "settled_tumbling", folder)
-    src = stream_table(spark, folder, "leg_results")
-    ok = src.where(~_is_late()).withColumn("outcome", norm("cod_stato_esito"))
-    ok = ok.where(F.col("outcome").isin("WI", "LO", "AN"))
-    d = ok.withWatermark("esito_ts", "7 hours").dropDuplicates(["update_id", "esito_ts"])
-    agg = d.groupBy(F.window("esito_ts", "1 hour"), "outcome").agg(F.count(F.lit(1)).alias("n_updates"))
-    out = agg.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "outcome", "n_updates"
-    )
-    run_available(out.writeStream.outputMode("update").foreachBatch(Changelog(f"{base}/table")), f"{base}/checkpoint")
-    return read_latest(spark, f"{base}/table", ["window_start", "outcome"]).select(
-        "window_start", "window_end", "outcome", "n_updates"
-    )
+    rows = _feed_by_lateness(spark, folder).where(~F.col("late")).select("update_id", "esito_ts", norm("cod_stato_esito").alias("outcome"))
+    once = rows.where(F.col("outcome").isin("WI", "LO", "AN")).distinct()
+    counts = once.groupBy(F.window("esito_ts", "1 hour").alias("w"), "outcome").agg(F.count_distinct("update_id").alias("n_updates"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "outcome", "n_updates")
 
 
 def late_result_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows that arrived more than six hours after their event time, once per update_id, with the delay.
-
-    The stream is stateless and lands in Spark's exactly-once file sink;
-    re-delivered copies collapse when the quarantine is read.
-    """
-    base = state_dir(spark, "late_quarantine", folder)
-    src = stream_table(spark, folder, "leg_results")
-    late = src.where(_is_late()).select("update_id", "id_ticket", "esito_ts", "received_at")
-    run_available(
-        late.writeStream.format("parquet").option("path", f"{base}/table").outputMode("append"), f"{base}/checkpoint"
-    )
-    q = spark.read.parquet(f"{base}/table")
+    """Feed rows that arrived more than six hours after their event time, once per update_id, with the delay."""
+    q = _feed_by_lateness(spark, folder).where("late")
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("esito_ts")) / F.lit(1_000_000)).cast("bigint")
     return q.groupBy("update_id").agg(
         F.min(F.struct("id_ticket", "esito_ts", "received_at")).alias("r")
@@ -124,116 +111,42 @@ def late_result_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- ticket settlement
 
 
-_SETTLE_OUT = T.StructType(
-    [
-        T.StructField("id_ticket", T.StringType()),
-        T.StructField("n_legs", T.LongType()),
-        T.StructField("n_won", T.LongType()),
-        T.StructField("n_lost", T.LongType()),
-        T.StructField("settled_at", T.TimestampType()),
-        T.StructField("settled", T.BooleanType()),
-    ]
-)
-
-_SETTLE_STATE = T.StructType(
-    [
-        T.StructField("events", T.ArrayType(T.StringType())),
-        T.StructField("markets", T.ArrayType(T.StringType())),
-        T.StructField("ts", T.ArrayType(T.TimestampType())),
-        T.StructField("uids", T.ArrayType(T.LongType())),
-        T.StructField("outcomes", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _settle(key, batches, state):
-    """Merge a ticket's new updates into its per-leg latest outcomes and re-check settlement."""
-    best: dict[tuple[str, str], tuple] = {}
-    if state.exists:
-        ev, mk, ts, uid, oc = state.get
-        for i in range(len(ev)):
-            best[(ev[i], mk[i])] = (pd.Timestamp(ts[i]), int(uid[i]), oc[i])
-    legs = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            legs = row.legs
-            name = (row.n_event, row.n_market)
-            cand = (pd.Timestamp(row.esito_ts), int(row.update_id), row.outcome)
-            cur = best.get(name)
-            if cur is None or (cand[0], cand[1]) > (cur[0], cur[1]):
-                best[name] = cand
-    names = list(best)
-    state.update(
-        (
-            [n[0] for n in names],
-            [n[1] for n in names],
-            [best[n][0].to_pydatetime() for n in names],
-            [best[n][1] for n in names],
-            [best[n][2] for n in names],
-        )
-    )
-    if legs is None:
-        return
-    won = lost = n_legs = 0
-    settled = True
-    settled_at = None
-    for leg in legs:
-        name = (leg["bid"], leg["market"])
-        n = int(leg["n"])
-        n_legs += n
-        if name in best:
-            outcome = best[name][2]
-            t = best[name][0]
-            settled_at = t if settled_at is None or t > settled_at else settled_at
-        else:
-            outcome = leg["outcome"]
-        if outcome in ("OP", "") or outcome is None:
-            settled = False
-        won += n * (outcome == "WI")
-        lost += n * (outcome == "LO")
-    yield pd.DataFrame(
-        [
-            {
-                "id_ticket": key[0],
-                "n_legs": n_legs,
-                "n_won": won,
-                "n_lost": lost,
-                "settled_at": settled_at.to_pydatetime() if settled_at is not None else None,
-                "settled": settled,
-            }
-        ]
-    )
-
-
 def ticket_settlement_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets open at extraction that the feed has fully settled, with counts and settlement time.
 
-    The open tickets' legs are a static side joined to the feed stream; a
-    grouped state per ticket keeps each leg name's winning update, and the
-    ticket's row is rewritten whenever one of its legs changes. Only tickets
-    whose every leg row now has a final outcome are returned.
+    The feed stream keeps each leg name's winning update; the legs of open
+    tickets take their outcomes from that table. Tickets that settle are also
+    added, once each, to the job's ``settled`` folder, for whoever pays them.
     """
-    ship_package()
-    base = state_dir(spark, "settlement", folder)
-    legs = prepared_legs(read_legs(spark, folder))
-    # Identical leg rows collapse into one (name, outcome, count) entry first, so a ticket's list is
-    # bounded by its distinct legs, not by how often rows were copied.
-    distinct_legs = legs.groupBy(KEY, "bid", "market", "outcome").agg(F.count(F.lit(1)).alias("n"))
-    open_tickets = distinct_legs.groupBy(KEY).agg(
-        F.collect_list(F.struct("bid", "market", "outcome", "n")).alias("legs"),
-        F.sum(F.when(F.col("outcome") == "OP", F.col("n")).otherwise(0)).alias("n_open"),
-    ).where(F.col("n_open") > 0).select(F.col(KEY).alias(NAME[0]), "legs")
-    src = stream_table(spark, folder, "leg_results").where(F.col("cod_stato_esito").isNotNull())
-    updates = src.select(*leg_name(), "esito_ts", "update_id", norm("cod_stato_esito").alias("outcome"))
-    joined = updates.join(open_tickets, NAME[0], "inner")
-    tracked = joined.groupBy(NAME[0]).applyInPandasWithState(
-        _settle, _SETTLE_OUT, _SETTLE_STATE, "update", GroupStateTimeout.NoTimeout
+    current = leg_result_stream_state(spark, folder).select(
+        F.col("id_ticket").alias(KEY),
+        F.col("betradar_id").alias("bid"),
+        F.col("des_scom").alias("market"),
+        F.col("cod_stato_esito").alias("new"),
+        "updated_at",
     )
-    run_available(
-        tracked.writeStream.outputMode("update").foreachBatch(Changelog(f"{base}/table")), f"{base}/checkpoint"
+    # Identical leg rows collapse first, so a ticket copied many times is a few rows.
+    legs = prepared_legs(read_legs(spark, folder)).groupBy(KEY, "bid", "market", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    merged = legs.join(current, [KEY, "bid", "market"], "left").withColumn("now", F.coalesce("new", "outcome"))
+    counted = lambda code: F.sum(F.when(F.col("now") == code, F.col("n")).otherwise(0))
+    settled = (
+        merged.groupBy(F.col(KEY).alias("id_ticket"))
+        .agg(
+            F.sum("n").alias("n_legs"),
+            counted("WI").alias("n_won"),
+            counted("LO").alias("n_lost"),
+            F.max("updated_at").alias("settled_at"),
+            F.bool_or(F.col("outcome") == "OP").alias("_was_open"),
+            F.bool_or(F.col("now").isin("OP", "")).alias("_is_open"),
+        )
+        .where("_was_open and not _is_open")
+        .drop("_was_open", "_is_open")
     )
-    cur = read_latest(spark, f"{base}/table", ["id_ticket"])
-    return cur.where("settled").select("id_ticket", "n_legs", "n_won", "n_lost", "settled_at")
+    settled = materialised(settled, "settled")
+    told = f"{state_dir(spark, 'settlement', folder)}/settled"
+    new = settled if kind_of_path(spark, told) is None else settled.join(spark.read.parquet(told), "id_ticket", "left_anti")
+    new.write.mode("append").parquet(told)
+    return settled
 
 
 # ---------------------------------------------------------------- per-ticket state over both streams

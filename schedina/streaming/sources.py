@@ -15,13 +15,14 @@ aggregation away - an upsert without a transactional table format.
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedina.sources.schemas import SCHEMAS
-from schedina.sources.storage import named_dir
+from schedina.sources.storage import kind_of_path, named_dir, names_in
 
 BATCH = "_batch"
 
@@ -29,20 +30,19 @@ BATCH = "_batch"
 def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table ``name`` from ``location``.
 
-    ``location`` is either a folder holding ``<name>.parquet`` (one file, or a
-    folder of part files) or a folder of part files for that table only.
+    ``location`` is a folder, in any file system, that holds ``<name>.parquet``
+    (one file, or a folder of part files).
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = f"{location.rstrip('/')}/{name}.parquet"
-    if "://" in location and not location.startswith("file:"):
-        return reader.parquet(single)
-    if os.path.isfile(single):
+    kind = kind_of_path(spark, single)
+    if kind == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
-    if os.path.isdir(single):
+    if kind == "folder":
         return reader.parquet(single)
-    return reader.parquet(location)
+    raise FileNotFoundError(f"no table {name} in {location}")
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -56,21 +56,45 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 class Changelog:
-    """``foreachBatch`` target appending each batch's changed rows with its batch id."""
+    """``foreachBatch`` target adding each batch's changed rows under its batch id."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(f"{self.path}/changes")
+
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Current table of a changelog: per key, the row of the latest batch.
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """Current table of a changelog: per key, the row of the latest batch."""
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != BATCH]
-    latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_w")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
+    The table is kept as a snapshot named after the last batch in it. A call
+    merges only newer batches into the last snapshot and writes the next one,
+    so its cost follows the table and what is new, not the whole history.
+    """
+    changes, snapshots = f"{path}/changes", f"{path}/snapshots"
+    last = -1
+    for name in names_in(spark, snapshots) if kind_of_path(spark, snapshots) else []:
+        if kind_of_path(spark, f"{snapshots}/{name}/_SUCCESS"):
+            last = max(last, int(name.split("-")[1]))
+    new = spark.read.parquet(changes).where(F.col(BATCH) > last)
+    newest = new.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return spark.read.parquet(_snapshot(spark, snapshots, last)).drop(BATCH)
+    if last >= 0:
+        new = new.unionByName(spark.read.parquet(_snapshot(spark, snapshots, last)))
+    values = [c for c in new.columns if c not in keys and c != BATCH]
+    latest = F.max(F.struct(F.col(BATCH).cast("bigint").alias(BATCH), *[F.col(c) for c in values])).alias("_w")
+    table = new.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*values, BATCH]])
+    target = f"{snapshots}/upto-{newest}-{uuid.uuid4().hex[:8]}"
+    table.write.parquet(target)
+    return spark.read.parquet(target).drop(BATCH)
+
+
+def _snapshot(spark: SparkSession, snapshots: str, last: int) -> str:
+    """A finished snapshot of batch ``last``; all of one batch are equal."""
+    named = [f"{snapshots}/{n}" for n in names_in(spark, snapshots) if n.startswith(f"upto-{last}-")]
+    return next(p for p in named if kind_of_path(spark, f"{p}/_SUCCESS"))
 
 
 def run_available(query_builder, checkpoint: str):

@@ -68,8 +68,8 @@ def test_combined_odds_of_massively_copied_tickets(spark):
     from schedina.operators.legs import prepared_legs
     from schedina.sources.schemas import LEG_SCHEMA
 
-    # Made-up tickets whose legs are one row copied far beyond the run cap, plus a few ordinary legs.
-    n = P.ODDS_RUN_CAP + 3
+    # Made-up tickets whose legs are one row copied very often, plus a few ordinary legs.
+    n = 150_003
     cases = {"UP": (101, [250, 300]), "DOWN": (99, [250]), "NEG": (-150, [120]), "ONE": (100, [150, 200])}
     frames = []
     for t, (q, extra) in cases.items():

@@ -61,14 +61,15 @@ FEED_JOBS = [
 ]
 
 
+@pytest.mark.parametrize("reverse", [False, True], ids=["in order", "reversed"])
 @pytest.mark.parametrize("job,sql", FEED_JOBS, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_feed_jobs_resume_after_stop(spark, data_dir, scratch, job, sql):
-    pending = _stage(data_dir, scratch, {"leg_results": ("update_id", False)})
+def test_feed_jobs_resume_after_stop(spark, data_dir, scratch, job, sql, reverse):
+    pending = _stage(data_dir, scratch, {"leg_results": ("update_id", reverse)}, parts=3)
     shutil.copy(f"{data_dir}/sf0.001/ticket_legs.parquet", f"{scratch}/ticket_legs.parquet")
     files = pending["leg_results"]
-    _publish(files[:2])
+    _publish(files[:1])
     job(spark, scratch).count()  # first run sees a third of the feed, then stops
-    _publish(files[2:])
+    _publish(files[1:])
     _check(spark, scratch, job, sql)  # the restart picks up the rest
     _check(spark, scratch, job, sql)  # running again with nothing new changes nothing
 
@@ -91,3 +92,15 @@ def test_ticket_jobs_late_legs_are_reevaluated(spark, data_dir, scratch, job, sq
     job(spark, scratch).count()
     _publish(pending["tickets"][2:] + pending["ticket_legs"][1:])
     _check(spark, scratch, job, sql)
+
+
+@pytest.mark.parametrize("job,sql", FEED_JOBS[:1] + TICKET_JOBS[2:], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_tables_named_by_uri(spark, data_dir, job, sql):
+    rows = oracle.rows_of_spark(job(spark, f"file://{data_dir}/sf0.001"))
+    d = oracle.diff(rows, oracle.rows_of_sql(oracle.duck(f"{data_dir}/sf0.001"), sql)[1])
+    assert not d, d
+
+
+def test_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        ST.ticket_stream_dedup(spark, scratch)
