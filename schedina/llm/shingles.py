@@ -39,6 +39,8 @@ from schedina.sources.storage import materialised, ship_package
 
 #: lists of more sets are long; extra parts that make similar sets share several signatures
 LONG_LIST, EXTRA_PARTS = 32, 10
+#: sets up to this many times as large as the smallest are spread over the same number of parts
+CLASS_WIDTH = 1.6
 #: sets searched together; all blocks of a cluster share as many as a block's SHARED-th part
 BLOCK, SHARED = 2000, 20
 #: tables of up to this many rows of a few numbers are sent to every task
@@ -75,7 +77,7 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
 
 
 def _size_class(n: float) -> int:
-    return math.ceil(math.log(n, 1.25) - 1e-9)
+    return math.ceil(math.log(n, CLASS_WIDTH) - 1e-9)
 
 
 def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
@@ -87,7 +89,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int,
     """
     found, n = [], len(shingles)
     for c in range(_size_class(n), _size_class(max(n, n * 100 // percent)) + 1):
-        differ = 2 * math.floor(1.25**c + 1e-6) * (100 - percent) // (100 + percent)
+        differ = 2 * math.floor(CLASS_WIDTH**c + 1e-6) * (100 - percent) // (100 + percent)
         if not differ:
             continue  # only equal sets are similar
         extra = min(EXTRA_PARTS, differ + 1)
