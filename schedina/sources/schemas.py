@@ -74,11 +74,21 @@ SETTINGS_SCHEMA = T.StructType(
     ]
 )
 
+PAYOUT_SCHEMA = T.StructType(
+    [
+        T.StructField("payout_id", T.LongType()),
+        T.StructField("id_ticket", T.StringType()),
+        T.StructField("importo_liquidato_eur", T.LongType()),
+        T.StructField("paid_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "tickets": TICKET_SCHEMA,
     "ticket_legs": LEG_SCHEMA,
     "leg_results": RESULT_SCHEMA,
     "campaign_settings": SETTINGS_SCHEMA,
+    "payouts": PAYOUT_SCHEMA,
 }
 
 TICKET_COLUMNS = [f.name for f in TICKET_SCHEMA.fields]

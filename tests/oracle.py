@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("tickets", "ticket_legs", "leg_results", "campaign_settings")
+TABLES = ("tickets", "ticket_legs", "leg_results", "campaign_settings", "payouts")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
