@@ -41,8 +41,8 @@ from schedina.sources.storage import materialised, ship_package
 LONG_LIST, EXTRA_PARTS = 32, 10
 #: sets up to this many times as large as the smallest are spread over the same number of parts
 CLASS_WIDTH = 1.6
-#: sets searched together; all blocks of a cluster share as many as a block's SHARED-th part
-BLOCK, SHARED = 2000, 20
+#: sets, and shingles of them all, that are searched together; a cluster's blocks share a SHARED-th part of a block
+BLOCK, BLOCK_SHINGLES, SHARED = 2000, 1_000_000, 20
 #: tables of up to this many rows of a few numbers are sent to every task
 FEW_ROWS = 2_000_000
 
@@ -213,7 +213,15 @@ def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block:
     named = large.join(of, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = named.groupBy("cluster", "component").agg(F.count("node").alias("n"))
     main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("m")).select("cluster", F.col("m.component").alias("main"))
-    again = named.join(main, "cluster").withColumn("block", F.explode(F.when(F.col("component") != F.col("main"), everywhere).otherwise(F.array(own))))
+    # every set outside the main component meets all others: their parts are paired with all blocks
+    rest, n = F.col("component") != F.col("main"), F.size("shingles")
+    named = named.join(main, "cluster").withColumn("rest", rest)
+    parts = named.groupBy("cluster").agg(F.ceil(F.first("blocks") * F.sum(F.when(rest, n)) / F.sum(n)).cast("int").alias("parts"))
+    named = named.join(parts.where("parts > 0"), "cluster")
+    part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).cast("int")
+    as_block = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: own * F.col("parts") + p)
+    as_part = F.when(F.col("rest"), F.transform(everywhere, lambda b: b * F.col("parts") + part)).otherwise(F.array().cast("array<int>"))
+    again = named.withColumn("block", F.explode(F.array_union(as_block, as_part)))
     return links.unionByName(_search(again.select("cluster", "block", "node", "shingles"), percent, tasks))
 
 
@@ -248,9 +256,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     sets = materialised(keyed.mapInPandas(described, f"row_id long, doc_id {id_type}, n_shingles long, node long, classes {classes}"), "shingles")
 
     clusters = connected_components(spark, _candidates(sets.where("node is not null")))
-    one_row = sets.join(_small(clusters), "node").groupBy("node").agg(F.min("row_id").alias("row_id"), F.first("component").alias("cluster"))
+    one_row = sets.join(_small(clusters), "node").groupBy("node").agg(F.min("row_id").alias("row_id"), F.first("component").alias("cluster"), F.first("n_shingles").alias("n"))
     one_row = materialised(one_row, "clusters")
-    blocks = one_row.groupBy("cluster").agg(F.ceil(F.count("node") / block).cast("int").alias("blocks"))
+    blocks = one_row.groupBy("cluster").agg(F.ceil(F.greatest(F.count("node") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     wanted = one_row.join(blocks, "cluster")
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
