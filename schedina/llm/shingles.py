@@ -206,7 +206,7 @@ def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block:
     members = materialised(members, "members")
     tasks = members.count() * 10 // block + 1  # so that no task holds much more than one block
     links = materialised(_search(members.withColumn("block", F.explode(blocks)), percent, tasks), "links")
-    large = members.where("blocks > 1")
+    large = members.where("blocks > 1").select("cluster", "blocks", "node", F.size("shingles").alias("n")).distinct()
     if large.isEmpty():
         return links
     of = connected_components(spark, links)
@@ -214,14 +214,15 @@ def _cluster_links(spark: SparkSession, members: DataFrame, percent: int, block:
     sizes = named.groupBy("cluster", "component").agg(F.count("node").alias("n"))
     main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("m")).select("cluster", F.col("m.component").alias("main"))
     # every set outside the main component meets all others: their parts are paired with all blocks
-    rest, n = F.col("component") != F.col("main"), F.size("shingles")
-    named = named.join(main, "cluster").withColumn("rest", rest)
-    parts = named.groupBy("cluster").agg(F.ceil(F.first("blocks") * F.sum(F.when(rest, n)) / F.sum(n)).cast("int").alias("parts"))
+    named = named.join(main, "cluster").withColumn("rest", F.col("component") != F.col("main"))
+    share = F.sum(F.when(F.col("rest"), F.col("n"))) / F.sum("n")
+    parts = named.groupBy("cluster").agg(F.ceil(F.first("blocks") * share).cast("int").alias("parts"))
     named = named.join(parts.where("parts > 0"), "cluster")
     part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).cast("int")
     as_block = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: own * F.col("parts") + p)
     as_part = F.when(F.col("rest"), F.transform(everywhere, lambda b: b * F.col("parts") + part)).otherwise(F.array().cast("array<int>"))
     again = named.withColumn("block", F.explode(F.array_union(as_block, as_part)))
+    again = again.select("node", "block").join(members, "node")  # whole sets move once, after all is settled
     return links.unionByName(_search(again.select("cluster", "block", "node", "shingles"), percent, tasks))
 
 
