@@ -1,13 +1,17 @@
 """Finding licence notices in documents by an exact set-similarity join.
 
-Notices and lines of text are compared as sets of words: a line matches a
-notice when it holds at least ``threshold`` of the notice's words. Words are
-ordered by how many documents hold them, rarest first. A line can then only
-match if it holds one of the notice's first few words (prefix filter), has
+Notices and passages of text are compared as sets of words: a passage matches a
+notice when it holds at least ``threshold`` of the notice's words. Passages are
+lines, and runs of words that go on over line ends, since the headers of files
+are mostly wrapped. Of notices that differ in a word or two, a passage matches
+the nearest.
+
+Words are ordered by how many documents hold them, rarest first. A text can then
+only match if it holds one of the notice's first few words (prefix filter), has
 enough words (length filter), and enough of the notice's words are left behind
-the first one found (position filter). Few lines of a large corpus pass, and
-only those are compared. The notices are a short fixed list, so every task has
-them all and texts are never shuffled.
+the first one found (position filter). Few texts of a large corpus pass, and only
+the passages of those are compared. The notices are a short fixed list, so every
+task has them all and texts are never shuffled.
 
 Fixed phrases are looked up besides, as runs of words wherever they stand.
 """
@@ -16,9 +20,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +70,7 @@ class Notice:
     label: str
     words: tuple[str, ...]  # distinct, rarest first
     needed: int
+    reach: int  # words that a passage over line ends may have, twice the notice's own
 
     @property
     def prefix(self) -> tuple[str, ...]:
@@ -75,8 +81,9 @@ class Notice:
 def ordered_notices(frequency: dict[str, int], notices: list[tuple[str, str]], threshold: float) -> list[Notice]:
     ordered = []
     for label, text in notices:
-        words = tuple(sorted(set(words_of(text)), key=lambda w: (frequency.get(w, 0), w)))
-        ordered.append(Notice(label, words, math.ceil(threshold * len(words) - 1e-9)))
+        split = words_of(text)
+        words = tuple(sorted(set(split), key=lambda w: (frequency.get(w, 0), w)))
+        ordered.append(Notice(label, words, math.ceil(threshold * len(words) - 1e-9), 2 * len(split)))
     return ordered
 
 
@@ -95,6 +102,43 @@ def best_matches(line: set[str], notices: list[Notice]) -> dict[str, float]:
     return found
 
 
+def nearest_matches(passage: set[str], notices: list[Notice]) -> dict[str, float]:
+    """Like :func:`best_matches`, without notices that only match since their words are nearly those of a nearer one."""
+    matched = [(n, share) for n in notices for share in best_matches(passage, [n]).values()]
+    found: dict[str, float] = {}
+    for n, share in matched:
+        own = (round(share * len(n.words)), share)
+        alike = [(m, s) for m, s in matched if m.label != n.label and len(set(m.words) & set(n.words)) >= n.needed]
+        if all((round(s * len(m.words)), s) <= own for m, s in alike):
+            found[n.label] = max(found.get(n.label, 0.0), share)
+    return found
+
+
+def passages(words: list[str], notice: Notice) -> Iterator[set[str]]:
+    """Runs of at most ``notice.reach`` words that hold enough of the notice's; of overlapping ones the fullest."""
+    wanted, inside, places = set(notice.words), Counter(), deque()
+    held = first = last = 0
+    for at, word in enumerate(words):
+        if word not in wanted:
+            continue
+        places.append(at)
+        inside[word] += 1
+        while places[0] <= at - notice.reach or inside[words[places[0]]] > 1:
+            left = words[places.popleft()]
+            inside[left] -= 1
+            if not inside[left]:
+                del inside[left]
+        if len(inside) < notice.needed:
+            continue
+        if held and places[0] > last:
+            yield set(words[first : last + 1])
+            held = 0
+        if len(inside) > held:
+            held, first, last = len(inside), places[0], at
+    if held:
+        yield set(words[first : last + 1])
+
+
 def phrase_places(words: list[str], phrases: dict[tuple[str, ...], str]) -> list[tuple[int, str]]:
     """Where each phrase's words stand one after another: ``(first word, label)``."""
     places = []
@@ -133,7 +177,7 @@ def find_licences(
     of phrases), ``first_word`` and ``last_word`` (smallest and largest start of
     these, null without any), ``base_labels`` (of the phrases), ``labels`` (those
     and the notices'), both distinct, sorted and comma-joined, and ``score``: the
-    largest share of a matched notice found in one line, 0 without a match.
+    largest share of a matched notice found in one passage, 0 without a match.
 
     Null and empty texts have no words and labels. Repeated rows stay; columns
     other than ``doc_id`` and ``text`` are ignored.
@@ -149,8 +193,11 @@ def find_licences(
         places = phrase_places(words, split)
         found: dict[str, float] = {}
         if not rare.isdisjoint(words):
-            for line in text.split("\n"):
-                for label, share in best_matches(set(words_of(line)), ordered).items():
+            held = set(words)
+            possible = [n for n in ordered if best_matches(held, [n])]
+            lines = (set(words_of(line)) for line in text.split("\n")) if possible else ()
+            for passage in chain(lines, *(passages(words, n) for n in possible)):
+                for label, share in nearest_matches(passage, possible).items():
                     found[label] = max(found.get(label, 0.0), share)
         starts, base = [at for at, _ in places], {label for _, label in places}
         return (
