@@ -40,6 +40,10 @@ BOILERPLATE_NAMES = frozenset(
     "disclaimer footer menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies "
     "reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: these hold the page or its article; their names tell of the layout, such as ``with-sidebar`` or ``comments-open``
+HOLDERS = frozenset("html body main article".split())
+#: names of article elements that are comments or teasers, when they stand in an article or in boilerplate
+ASIDES = frozenset("ad advert advertisement comment promo promoted related reply sponsored".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LONG, SHORT_WORDS, STOP_DENSITY, LINK_DENSITY = 70, 10, 0.2, 0.35
 
@@ -62,8 +66,12 @@ class Block:
     text: str = ""
 
 
+def _names(attributes: str) -> set[str]:
+    return {w for m in _NAMES.finditer(attributes) for w in re.split("[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
 def _named_boilerplate(attributes: str, in_article: bool) -> bool:
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split("[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    names = _names(attributes)
     return not names.isdisjoint(BOILERPLATE_NAMES) or ("header" in names and not in_article)
 
 
@@ -72,6 +80,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     now = Block(0, False)
     articles = article = links = 0
+    holder = ""  # tag of the last article
     within: list[str] = []  # elements open since, and with, the outermost boilerplate one
 
     def close() -> None:
@@ -99,16 +108,18 @@ def blocks(page: str) -> list[Block]:
         elif tag and m["end"]:
             if tag in within:
                 del within[len(within) - 1 - within[::-1].index(tag) :]
-            if tag in ("article", "main"):
+            elif tag in ("article", "main"):
                 article = 0
         elif tag and tag not in VOID:
-            if tag in ("article", "main") and not {"article", "main"} & set(within):
+            inner = tag == "article" and (within or (article and holder == "article"))
+            aside = inner and not ASIDES.isdisjoint(_names(m["attributes"]))
+            if tag in ("article", "main") and not aside and not {"article", "main"} & set(within):
                 within.clear()  # an unclosed menu or advert doesn't swallow the article
                 articles += 1
-                article = articles
-            if within:
+                article, holder = articles, tag
+            if within or aside or tag in BOILERPLATE_TAGS or (tag == "header" and not article):
                 within.append(tag)
-            elif tag in BOILERPLATE_TAGS or (tag == "header" and not article) or _named_boilerplate(m["attributes"], article > 0):
+            elif tag not in HOLDERS and _named_boilerplate(m["attributes"], article > 0):
                 within.append(tag)
         if tag in BLOCKS or bool(within) != now.boilerplate:
             links = links if tag == "a" else 0

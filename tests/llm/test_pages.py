@@ -25,6 +25,23 @@ def test_unclosed_advert_does_not_swallow_the_article():
     assert main_text(f"<div class='ad'>Buy now<article><p>{LONG}</p>") == LONG
 
 
+def test_layout_names_do_not_hide_the_page():
+    body = f"<h1>Head</h1><p>{LONG}</p>"
+    text = f"Head\n\n{LONG}"
+    assert main_text(f"<body><main class='content with-sidebar'><article>{body}</article></main>") == text
+    assert main_text(f"<body><main class='content with-sidebar'>{body}</main>") == text
+    assert main_text(f"<body><article class='post comments-open'>{body}</article>") == text
+    assert main_text(f"<div class='sidebar-wrap'><article class='post comments-open'>{body}</article></div>") == text
+    assert main_text(f"<html class='no-cookie'><body class='has-sidebar'><p>{LONG}</p></body></html>") == LONG
+
+
+def test_articles_that_are_comments_stay_out():
+    comment = f"<article class='comment-body'><p>{LONG}</p></article>"
+    assert main_text(f"<article><p>{LONG} One.</p>{comment}<p>Two.</p></article>") == f"{LONG} One.\n\nTwo."
+    page = f"<main><article class='post'><p>{LONG} One.</p></article><div id='comments'>{comment}<p>{LONG}</p></div></main>"
+    assert main_text(page) == f"{LONG} One."
+
+
 def test_rows_stay_and_odd_pages_are_empty(spark):
     rows = [(1, "u", None, 0), (1, "u", None, 0), (None, None, "", 0), (2, "u", "<nav>a</nav", 0), (3, None, "<" * 9000, 0)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
