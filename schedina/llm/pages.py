@@ -2,10 +2,11 @@
 
 A page is cut into blocks at its block-level tags. The first pass judges a
 block by itself: blocks inside menus, footers, forms, adverts or comments and
-blocks that are mostly links are boilerplate; long ones with many function
-words are text; the rest stay undecided. The second pass gives an undecided
-block the label of its nearest decided neighbours. The borders of an article
-element count as text there, since all that it holds is presumed to belong to it.
+blocks outside articles that are mostly links are boilerplate; long ones with
+many function words are text; the rest stay undecided. The second pass gives an
+undecided block the label of its nearest decided neighbours. The borders of an
+article element count as text there, since all that it holds is presumed to
+belong to it.
 """
 
 from __future__ import annotations
@@ -61,6 +62,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 class Block:
     article: int  # number of the article element that holds it, 0 outside
     boilerplate: bool
+    element: bool = False  # whether that is an article element and not just the main part of the page
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -88,7 +90,7 @@ def blocks(page: str) -> list[Block]:
         now.text = " ".join(html.unescape("".join(now.parts)).split())
         if now.text:
             found.append(now)
-        now = Block(article, bool(within))
+        now = Block(article, bool(within), article > 0 and holder == "article")
 
     def add(text: str) -> None:
         now.parts.append(text)
@@ -132,8 +134,10 @@ def blocks(page: str) -> list[Block]:
 def judge(block: Block) -> bool | None:
     """Text (True), boilerplate (False) or undecided, from the block alone."""
     size = len(block.text)
-    if block.boilerplate or block.linked > LINK_DENSITY * size:
+    if block.boilerplate:
         return False
+    if block.linked > LINK_DENSITY * size:
+        return None if block.element else False  # an article may have linked headings and lists of references
     words = [w.strip(".,;:!?\"'()[]*#$%&|") for w in block.text.lower().split()]
     dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
     if size >= LONG and len(words) >= SHORT_WORDS and dense:

@@ -42,6 +42,12 @@ def test_articles_that_are_comments_stay_out():
     assert main_text(page) == f"{LONG} One."
 
 
+def test_articles_keep_linked_blocks():
+    references = "<ol><li><a href='a'>First source</a></li><li><a href='b'>Second source</a></li></ol>"
+    article = f"<article><h1><a href='/'>Head</a></h1><p>{LONG}</p>{references}</article>"
+    assert main_text(f"<main>{references}{article}{references}</main>") == f"Head\n\n{LONG}\n\nFirst source\n\nSecond source"
+
+
 def test_rows_stay_and_odd_pages_are_empty(spark):
     rows = [(1, "u", None, 0), (1, "u", None, 0), (None, None, "", 0), (2, "u", "<nav>a</nav", 0), (3, None, "<" * 9000, 0)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
