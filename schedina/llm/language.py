@@ -113,9 +113,9 @@ def fit(labelled: DataFrame, texts: int = TRAIN_TEXTS, chars: int = TRAIN_CHARS)
     that none fills the whole sample.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    marked = rows.select("lang", F.xxhash64("text").alias("mark"))
+    marked = rows.select("lang", F.xxhash64("text").alias("mark")).distinct()
     first = Window.partitionBy("lang").orderBy("mark")
-    chosen = marked.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).select("lang", "mark").distinct()
+    chosen = marked.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).select("lang", "mark")
     picks = [(r.lang, r.mark) for r in chosen.collect()]
     if not picks:
         return None

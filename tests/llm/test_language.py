@@ -37,6 +37,12 @@ def test_held_out_accuracy(spark, data_dir):
     assert np.mean([r.lang_pred == lang[r.doc_id] for r in rows]) > 0.98
 
 
+def test_copies_do_not_take_the_places_of_other_texts(spark):
+    rows = [(letter * 9, "x") for letter in "abcd" for _ in range(4)]
+    parser = fit(spark.createDataFrame(rows, "text string, lang string"), texts=4)
+    assert all(parser.classes[ord(letter)] for letter in "abcd")
+
+
 def test_odd_rows(spark, odd_docs):
     assert fit(odd_docs.selectExpr("text", "cast(null as string) lang")) is None
     learned = fit(odd_docs.selectExpr("text", "if(length(text) > 20, 'long', 'short') lang"))
