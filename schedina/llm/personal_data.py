@@ -33,6 +33,20 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: a word with a digit or @: what may be an identifier
 MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 
+#: Forms that each kind may have besides, too loose to tell without the words before: addresses without dots, IPv6,
+#: masked or mistyped cards, and phone numbers without country code (but no dates or grouped thousands).
+LOOSE_FORMS = {
+    "email": r"^[^@]++@[^@]++$",
+    "ip": r"^\[?(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[^:]*+(?::[^:]++)*+::)[0-9A-Fa-f:]++)[^\w\s]*+$",
+    "card": r"^(?:[0-9Xx*]-?){12,19}[^\w\s]*+$",
+    "phone": (
+        r"^(?=(?:[^0-9]*+[0-9]){7,15}[^0-9]*+$)"
+        r"(?![0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4}(?![0-9]))"
+        r"(?![0-9]{1,3}(?:\.[0-9]{3}){2,4}(?![0-9]))"
+        r"\(?[0-9][0-9()./-]*+[^\w\s]*+$"
+    ),
+}
+
 ROUNDS, TRUST, SEEDS = 3, 0.8, 5
 
 _SPANS = "array<struct<start:int,end:int,word:string,before:string>>"
@@ -114,29 +128,43 @@ def trusted_identifiers(scanned: DataFrame, rounds: int = ROUNDS, trust: float =
     """``word, kind`` of identifiers in other forms that trusted patterns introduce.
 
     The graph links patterns (two words) and the distinct identifiers behind
-    them. A pattern's score for a kind is the mean belief in its identifiers; it
-    counts from ``trust`` on and with ``seeds`` believed ones at least. An
-    identifier is believed as much as its best pattern. Seeds stay certain.
+    them. A pattern's score for a kind is the mean belief in its identifiers,
+    without those not yet believed that may be of the kind by their loose form: they
+    speak neither for nor against it. It counts from ``trust`` on and with ``seeds``
+    believed ones at least. An identifier is believed as much as its best pattern;
+    one without the kind's loose form needs a pattern that is trusted even if all
+    its identifiers are counted and none is believed for its loose form. Seeds stay
+    certain.
     """
     seen = scanned.select(F.explode("base").alias("s")).select("s.context", "s.word", "s.kind")
     others = scanned.select(F.explode("mentions").alias("m")).select("m.context", "m.word", F.lit(None).cast("string").alias("kind"))
     links = materialised(seen.unionByName(others).where("context != ''").distinct(), "contexts")
-    behind = links.groupBy("context").agg(F.count_distinct("word").alias("n"))
-    certain = links.where("kind is not null").select("word", "kind", F.lit(1.0).alias("belief")).distinct()
-    open_links = links.where("kind is null").select("context", "word")
+    may_be = F.filter(F.array(*[F.when(F.col("word").rlike(form), kind) for kind, form in LOOSE_FORMS.items()]), lambda k: k.isNotNull())
+    words = links.groupBy("context", "word").agg(F.max("kind").alias("kind")).select("context", "word", F.when(F.col("kind").isNull(), may_be).alias("may_be"))
+    behind = words.groupBy("context").agg(F.count("word").alias("n"))
+    loose = words.select("context", F.explode("may_be").alias("kind")).groupBy("context", "kind").agg(F.count("kind").alias("loose"))
+    certain = links.where("kind is not null").select("word", "kind", F.lit(1.0).alias("belief"), F.lit(True).alias("any_form")).distinct()
+    open_links = links.where("kind is null").select("context", "word", may_be.alias("may_be"))
+    fits = F.array_contains("may_be", F.col("kind"))
+    counted = F.col("n") - F.coalesce("loose", F.lit(0)) + F.col("settled")
     belief, found = certain, None
     for _ in range(rounds):
         patterns = (
-            links.select("context", "word").distinct()
-            .join(belief, "word")
+            words.join(belief, "word")
             .groupBy("context", "kind")
-            .agg(F.sum("belief").alias("held"), F.count("word").alias("known"))
+            .agg(
+                F.sum("belief").alias("held"), F.sum(F.when(F.col("any_form"), F.col("belief"))).alias("firm"),
+                F.count("word").alias("known"), F.count_if(fits).alias("settled"),
+            )
+            .where(F.col("known") >= seeds)
             .join(behind, "context")
-            .where((F.col("known") >= seeds) & (F.col("held") >= trust * F.col("n")))
-            .select("context", "kind", (F.col("held") / F.col("n")).alias("score"))
+            .join(loose, ["context", "kind"], "left")
+            .where(F.col("held") >= trust * counted)
+            .select("context", "kind", (F.col("held") / counted).alias("score"), F.coalesce(F.col("firm") >= trust * F.col("n"), F.lit(False)).alias("any_form"))
         )
-        best = F.max(F.struct("score", "kind"))
-        found = open_links.join(patterns, "context").groupBy("word").agg(best.alias("b")).select("word", "b.kind", F.col("b.score").alias("belief"))
+        best = F.max(F.struct("any_form", "score", "kind"))
+        introduced = open_links.join(patterns, "context").where(F.col("any_form") | fits)
+        found = introduced.groupBy("word").agg(best.alias("b")).select("word", "b.kind", F.col("b.score").alias("belief"), "b.any_form")
         found = materialised(found, "identifiers")
         belief = certain.unionByName(found)
     return found.select("word", "kind")

@@ -64,6 +64,16 @@ def test_contexts_add_identifiers_of_other_forms(spark):
     assert (masked[51], masked[52]) == (None, "nothing")
 
 
+def test_contexts_with_mostly_unknown_forms(spark):
+    # made-up numbers: "reach me" comes before phone numbers, most without country code; "see also" before anything
+    rows = [(i, f"You can reach me +1 555 010 {1000 + i} today, see also +1 555 020 {1000 + i} there.") for i in range(6)]
+    rows += [(100 + i, f"Please reach me 555-01{10 + i} soon, see also 2024-01-{10 + i} there.") for i in range(20)]
+    rows += [(200, "Please reach me AB12345 soon.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert all(got[100 + i] == [(16, 3, 24, "phone")] for i in range(20)) and got[200] == []
+
+
 def test_odd_rows(spark, odd_docs):
     docs = odd_docs.selectExpr("*", "1 word", "2 _spans", "3 row_id")
     assert sorted(map(str, mask_personal_data(docs).collect())) == sorted(map(str, docs.collect()))
