@@ -14,6 +14,7 @@ What is found is compared exactly, so no pair below the threshold links.
 
 A few vectors are also compared with all others. If the searches missed more of
 their partners than allowed, the shards overlap more and the graph is built again.
+Once every vector is in every shard, all pairs of a shard are compared instead.
 """
 
 from __future__ import annotations
@@ -175,19 +176,25 @@ def _links(members: DataFrame) -> DataFrame:
     return built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("linked"))).alias("linked"))
 
 
-def _search(members: DataFrame, graph: DataFrame, least: float) -> DataFrame:
+def _search(members: DataFrame, graph: DataFrame | None, least: float) -> DataFrame:
     """``node, n, first``: how many vectors each node links to, and the first node of its group, for each task.
 
     A pair that meets in several tasks counts in one: in the first shard that both are in.
+    Without a graph, all pairs of a task are compared.
     """
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         shard, low, high = (int(group[c].iloc[0]) for c in ("shard", "low", "high"))
         group = group.sort_values("node")
         node, copies, part = (group[c].to_numpy() for c in ("node", "copies", "part"))
-        place = {n: i for i, n in enumerate(node)}
-        links = [np.array([place[n] for n in linked if n in place], np.int64) for linked in group["linked"]]
-        found = range_search(_stack(group["v"]), links, least)
+        vectors = _stack(group["v"])
+        if "linked" in group:
+            place = {n: i for i, n in enumerate(node)}
+            links = [np.array([place[n] for n in linked if n in place], np.int64) for linked in group["linked"]]
+            found = range_search(vectors, links, least)
+        else:
+            found = np.concatenate([vectors[i : i + 512] @ vectors.T >= least for i in range(0, len(vectors), 512)])
+            found |= found.T | np.eye(len(vectors), dtype=bool)
         shards, n = _stack(group["shards"]), np.zeros(len(node), np.int64)
         for i, row in enumerate(found):
             other = np.flatnonzero(row)
@@ -197,12 +204,15 @@ def _search(members: DataFrame, graph: DataFrame, least: float) -> DataFrame:
             n[i] = copies[other[counted]].sum()
         return pd.DataFrame({"node": node, "n": n, "first": node[first_linked(found)]})
 
-    tasks = members.join(graph, "node").groupBy("shard", "low", "high")
+    tasks = (members if graph is None else members.join(graph, "node")).groupBy("shard", "low", "high")
     return tasks.applyInPandas(search, "node long, n long, first long")
 
 
 def _recall(nodes: DataFrame, counts: DataFrame, least: float) -> float:
-    """Share of the links of a few nodes that were found, by comparing these with all others."""
+    """Share of its links that was found for each of a few nodes, by comparing these with all others.
+
+    The mean over the nodes that have links, so that a large group doesn't outweigh small ones.
+    """
     asked = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED).join(counts, "node").select("node", "v", "n").collect()
     ids, queries = np.array([r.node for r in asked]), np.array([r.v for r in asked])
 
@@ -216,7 +226,8 @@ def _recall(nodes: DataFrame, counts: DataFrame, least: float) -> float:
 
     true = nodes.select("node", "copies", "v").mapInPandas(compared, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
     want = {r.node: r.n for r in true.collect()}
-    return sum(min(r.n, want[r.node]) for r in asked) / max(1, sum(want.values()))
+    shares = [min(r.n, want[r.node]) / want[r.node] for r in asked if want[r.node]]
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def near_duplicates(rows: DataFrame, least: float = 0.95) -> DataFrame:
@@ -243,7 +254,11 @@ def near_duplicates(rows: DataFrame, least: float = 0.95) -> DataFrame:
             members = _dealt(nodes, centres, overlap)
             found = materialised(_search(members, materialised(_links(members), "graph"), least), "found")
             per_node = found.groupBy("node").agg(F.sum("n").alias("n"))
-            if overlap >= len(centres) or _recall(nodes, per_node, least) >= RECALL:
+            if _recall(nodes, per_node, least) >= RECALL:
+                break
+            if overlap >= len(centres):  # every pair is in a shard, so only the graph can have missed some
+                found = materialised(_search(_dealt(nodes, centres[:1], 1), None, least), "found")
+                per_node = found.groupBy("node").agg(F.sum("n").alias("n"))
                 break
             overlap *= 2
         groups = connected_components(spark, found.select("node", "first"))

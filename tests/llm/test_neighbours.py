@@ -43,6 +43,27 @@ def test_links_against_all_pairs(spark, monkeypatch, block):
     assert np.mean([got[i][1] == want[i][1] for i in want]) > 0.98
 
 
+@pytest.mark.parametrize("block", [4000, 150])
+def test_small_tables_are_audited_and_searched_fully(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
+    monkeypatch.setattr(neighbours, "_recall", lambda *_: 0.0)
+    searches, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda members, graph, least: searches.append(graph) or search(members, graph, least))
+    vectors = made_up(7, 600)
+    rows = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<float>")
+    assert {r.vec_id: tuple(r[1:]) for r in near_duplicates(rows).collect()} == plain(vectors, 0.95)
+    assert searches[-1] is None
+
+
+def test_recall_weighs_vectors_alike(spark):
+    # a group of 30 whose links are all found, and 10 pairs whose links are all missed
+    v = np.eye(11)
+    nodes = [(i, 1, v[0].tolist()) for i in range(30)] + [(30 + i, 1, v[1 + i // 2].tolist()) for i in range(20)]
+    counts = [(i, 29 if i < 30 else 0) for i in range(50)]
+    frames = spark.createDataFrame(nodes, "node long, copies long, v array<double>"), spark.createDataFrame(counts, "node long, n long")
+    assert neighbours._recall(*frames, 0.95) == pytest.approx(0.6)
+
+
 def test_odd_vectors(spark):
     rows = [(5, [1.0, 0.0], 0), (5, [1.0, 0.0], 0), (6, [2.0, 0.1], 0), (7, None, 0), (8, [0.0, 0.0], 0), (9, [float("nan"), 1.0], 0)]
     rows += [(10, [None, 1.0], 0), (11, [], 0), (12, [1.0, 0.0, 0.0], 0), (None, [0.0, 3.0], 0), (13, [float("inf"), 1.0], 0), (4, [1e-30, 1e-32], 0)]
