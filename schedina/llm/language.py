@@ -58,8 +58,39 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
+def overlaid(rows: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``base, owner, value``: sparse rows of a table laid over each other without collisions.
+
+    Row ``r`` holds ``value[base[r] + column]`` for a column (below ``width``) if
+    ``owner`` there is ``r``, and nothing otherwise. Its size follows the filled
+    cells alone. Rows of one cell come last and fill the gaps.
+    """
+    base = np.zeros(len(rows), np.int32)
+    used, at, single = bytearray(4 * width), width, False
+    for r in sorted((r for r in range(len(rows)) if rows[r]), key=lambda r: -len(rows[r])):
+        columns = sorted(rows[r])
+        if len(columns) == 1 and not single:
+            single, at = True, width
+        while True:
+            at = used.find(0, at)
+            if at < 0 or at + width > len(used):
+                at = at if at >= 0 else len(used)
+                used.extend(bytes(len(used)))
+            if not any(used[at + c - columns[0]] for c in columns):
+                break
+            at += 1
+        base[r] = at - columns[0]
+        for c in columns:
+            used[base[r] + c] = 1
+    owner, value = np.full(len(used), -1, np.int32), np.zeros(len(used), np.int32)
+    for r, row in enumerate(rows):
+        for column, v in row.items():
+            owner[base[r] + column], value[base[r] + column] = r, v
+    return base, owner, value
+
+
 class Parser:
-    """Suffix automata of several languages as one table: ``next state = table[state, character class]``.
+    """Suffix automata of several languages in one table of transitions by state and character class.
 
     State 0 means "no such substring"; characters that no training text holds share class 0.
     """
@@ -67,19 +98,19 @@ class Parser:
     def __init__(self, texts: dict[str, str]):
         self.languages = sorted(texts)
         alphabet = sorted(set("".join(texts.values())))
-        self.classes = np.zeros(0x110000, np.uint16)
+        self.classes = np.zeros(0x110000, np.int32)
         self.classes[[ord(c) for c in alphabet]] = np.arange(1, len(alphabet) + 1)
-        self.roots, tables, before = [], [np.zeros((1, len(alphabet) + 1), np.int32)], 1
+        number = {c: i for i, c in enumerate(alphabet, 1)}
+        self.roots, rows = [], [{}]
         for language in self.languages:
-            moves = suffix_automaton(texts[language])
-            table = np.zeros((len(moves), len(alphabet) + 1), np.int32)
-            for state, targets in enumerate(moves):
-                for char, target in targets.items():
-                    table[state, self.classes[ord(char)]] = target + before
+            before = len(rows)
             self.roots.append(before)
-            tables.append(table)
-            before += len(moves)
-        self.table = np.concatenate(tables)
+            rows += [{number[c]: target + before for c, target in moves.items()} for moves in suffix_automaton(texts[language])]
+        self.base, self.owner, self.target = overlaid(rows, len(alphabet) + 1)
+
+    def _moved(self, state: np.ndarray, char: np.ndarray) -> np.ndarray:
+        at = self.base[state] + char
+        return np.where(self.owner[at] == state, self.target[at], 0)
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases each text is parsed into, one column per language."""
@@ -92,13 +123,12 @@ class Parser:
         roots = np.array(self.roots, np.int32)
         state = np.tile(roots, (len(cut), 1))
         count = np.ones((len(cut), len(roots)), np.int64)
-        flat, width = self.table.ravel(), self.table.shape[1]
         for step, n in enumerate(active):
             char = codes[starts[:n] + step][:, None]
-            moved = flat[state[:n] * width + char]
+            moved = self._moved(state[:n], char)
             ended = moved == 0
             count[:n] += ended
-            again = flat[roots * width + char]  # the next phrase starts with this character
+            again = self._moved(roots, char)  # the next phrase starts with this character
             state[:n] = np.where(ended, np.where(again == 0, roots, again), moved)
         total = np.zeros((len(texts), len(roots)), np.int64)
         np.add.at(total, np.array([i for i, _ in cut], np.int64), count)
@@ -114,8 +144,10 @@ def fit(labelled: DataFrame, texts: int = TRAIN_TEXTS, chars: int = TRAIN_CHARS)
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     marked = rows.select("lang", F.xxhash64("text").alias("mark")).distinct()
-    first = Window.partitionBy("lang").orderBy("mark")
-    chosen = marked.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).select("lang", "mark")
+    chosen = marked
+    for keys in (["lang", F.pmod("mark", F.lit(256))], ["lang"]):  # the first step spreads a language over many tasks
+        first = Window.partitionBy(*keys).orderBy("mark")
+        chosen = chosen.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).select("lang", "mark")
     picks = [(r.lang, r.mark) for r in chosen.collect()]
     if not picks:
         return None

@@ -29,6 +29,15 @@ def test_phrase_counts_equal_a_plain_search():
     assert np.array_equal(got, [[phrases(t, references[k]) for k in "xy"] for t in texts])
 
 
+def test_large_alphabets_take_little_room():
+    # made-up text of many characters
+    rnd = random.Random(3)
+    texts = {"many": "".join(chr(rnd.randint(0x4E00, 0x7000)) for _ in range(40_000)), "few": "".join(rnd.choice("abcd ") for _ in range(40_000))}
+    parser = Parser(texts)
+    assert sum(v.nbytes for v in vars(parser).values() if isinstance(v, np.ndarray)) < 16e6
+    assert parser.phrases([texts["many"][50:150], texts["few"][50:150]]).argmin(axis=1).tolist() == [1, 0]
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     lang = {r.doc_id: r.lang for r in read_table(spark, folder, "documents").collect()}
