@@ -37,7 +37,7 @@ from schedina.llm.inputs import read_table
 from schedina.operators.graph import connected_components
 from schedina.sources.storage import materialised, ship_package
 
-#: lists of more sets are long; extra parts that make similar sets share several signatures
+#: lists of more sets are long; signatures that similar sets share at least, but for rare cases
 LONG_LIST, EXTRA_PARTS = 32, 10
 #: sets up to this many times as large as the smallest are spread over the same number of parts
 CLASS_WIDTH = 1.6
@@ -80,6 +80,17 @@ def _size_class(n: float) -> int:
     return math.ceil(math.log(n, CLASS_WIDTH) - 1e-9)
 
 
+def _parts(size_class: int, percent: int) -> tuple[int, int]:
+    """``(differ, parts)``: parts in which similar sets of a class can differ at most, and parts to spread them over.
+
+    Parts that hold no shingle say nothing, so there are more of them by as many as are likely to stay empty.
+    """
+    differ = 2 * math.floor(CLASS_WIDTH**size_class + 1e-6) * (100 - percent) // (100 + percent)
+    least = CLASS_WIDTH ** (size_class - 1) * percent / 100
+    parts = differ + 1 + min(EXTRA_PARTS, differ + 1)
+    return differ, parts + math.ceil(2 * parts * math.exp(-least / parts))
+
+
 def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
     """``(size class, need, signatures)`` for the classes in which a partner as large or larger can be.
 
@@ -89,17 +100,15 @@ def part_signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int,
     """
     found, n = [], len(shingles)
     for c in range(_size_class(n), _size_class(max(n, n * 100 // percent)) + 1):
-        differ = 2 * math.floor(CLASS_WIDTH**c + 1e-6) * (100 - percent) // (100 + percent)
+        differ, parts = _parts(c, percent)
         if not differ:
             continue  # only equal sets are similar
-        extra = min(EXTRA_PARTS, differ + 1)
-        parts = differ + 1 + extra
         part = (shingles % np.uint64(parts)).astype(np.int64)
         total = np.zeros(parts, np.uint64)
         np.add.at(total, part, _mix(shingles + np.uint64(c)))
         held = np.flatnonzero(np.bincount(part, minlength=parts))
         signatures = _mix(total[held] + _mix(held.astype(np.uint64) + np.uint64(c << 32)))
-        found.append((c, extra + 1 - (parts - len(held)), signatures.view(np.int64)))
+        found.append((c, len(held) - differ, signatures.view(np.int64)))
     return found
 
 

@@ -73,6 +73,13 @@ def test_similar_sets_share_the_signatures_they_need():
         assert any(held >= need for held, need in shared)
 
 
+def test_sets_of_any_size_have_signatures_to_meet_by():
+    rnd = np.random.default_rng(5)
+    for n in np.geomspace(6, 100_000, 60).astype(int):
+        for percent in (80, 85):
+            assert all(need > 0 for _, need, _ in part_signatures(np.unique(rnd.integers(0, 2**63, n).astype(np.uint64)), percent))
+
+
 def test_odd_rows(spark, odd_docs):
     got = similar_groups(odd_docs, 4, 85).collect()
     assert len(got) == odd_docs.count()
