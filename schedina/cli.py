@@ -19,14 +19,19 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from schedina.plans import analytics_jobs, audit_jobs, campaign_jobs, quality_jobs, result_jobs, rule_jobs, settings_jobs
+from schedina.plans import (
+    analytics_jobs, audit_jobs, campaign_jobs, delivery_jobs, event_jobs, forecast_jobs, quality_jobs, result_jobs, rule_jobs, settings_jobs, sharing_jobs,
+)
 from schedina.plans.campaigns import RUNNERS
 from schedina.plans.exports import export_campaign
 from schedina.plans.settings import settings_from_text
 from schedina.sources.tables import BettingTables
 from schedina.streaming import jobs as streaming_jobs
 
-JOB_MODULES = [campaign_jobs, rule_jobs, quality_jobs, analytics_jobs, audit_jobs, result_jobs, settings_jobs, streaming_jobs]
+JOB_MODULES = [
+    campaign_jobs, rule_jobs, quality_jobs, analytics_jobs, audit_jobs, event_jobs, result_jobs, settings_jobs,
+    delivery_jobs, forecast_jobs, sharing_jobs, streaming_jobs,
+]
 
 
 def jobs() -> dict:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from schedina.functions import clean, norm
+from schedina.functions import cents_to_eur, clean, norm
 from schedina.operators.headers import KEY, distinct_headers, header_view
 from schedina.operators.legs import prepared_legs
 from schedina.operators.profile import combined_odds_table
-from schedina.operators.results import NAME, latest_outcomes
+from schedina.operators.results import NAME, latest_outcomes, leg_name
 from schedina.plans.sqlparts import COMBINED_ODDS, HEADERS, LEGS
 from schedina.plans.sqlparts import clean as sql_clean
 from schedina.sources.tables import read_legs, read_results, read_table, read_tickets
@@ -135,9 +135,84 @@ SELECT k AS id_ticket, n_changed, outcome, CAST(paid AS DECIMAL(28,2)) AS paid_e
        CAST(paid - due AS DECIMAL(28,2)) AS delta_eur FROM d"""
 
 
+# ---------------------------------------------------------------- payments before the outcome
+
+
+def open_times(legs: DataFrame, results: DataFrame) -> DataFrame:
+    """``ticket_key, since, until, lost``: every time during which a leg was undecided.
+
+    ``since`` is null from the start on, ``until`` where no decision followed, and
+    ``lost`` says that the leg was lost in the end. Legs of one name are one leg. Without
+    updates it is undecided for good if any of its rows is.
+    """
+    undecided = lambda outcome: F.col(outcome).isin("OP", "")
+    stored = legs.groupBy(*leg_name()).agg(F.max(norm("cod_stato_esito").isin("OP", "")).alias("stored_open"))
+    updates = results.where("cod_stato_esito is not null").select("update_id", *leg_name(), "esito_ts", norm("cod_stato_esito").alias("outcome"))
+    updates = updates.dropDuplicates([*NAME, "update_id"]).withColumn("open", undecided("outcome"))
+    later_first = Window.partitionBy(*NAME).orderBy(F.desc("esito_ts"), F.desc("update_id"))
+    decided = F.when(~F.col("open"), F.col("esito_ts"))
+    reopened = (
+        updates.withColumn("until", F.min(decided).over(later_first.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("was_open", F.lead("open", 1, True).over(later_first))
+        .where("open and not was_open")
+        .select(*NAME, "esito_ts", "until")
+    )
+    latest = F.max(F.struct("esito_ts", "update_id", "outcome"))["outcome"] == "LO"
+    known = updates.groupBy(*NAME).agg(F.min(decided).alias("first"), latest.alias("lost"), F.lit(True).alias("updated"))
+    named = stored.join(known, NAME, "left").where("updated or stored_open").withColumn("lost", F.coalesce("lost", F.lit(False)))
+    at_first = named.select(F.col(NAME[0]).alias(KEY), F.lit(None).cast("timestamp").alias("since"), F.col("first").alias("until"), "lost")
+    again = named.join(reopened, NAME).select(F.col(NAME[0]).alias(KEY), F.col("esito_ts").alias("since"), "until", "lost")
+    return at_first.unionByName(again)
+
+
+def early_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments made while legs of the ticket were undecided, with how these legs ended and when the last was decided.
+
+    Each ticket's undecided times and payments are put in one order of time, and
+    running totals tell what was open at a payment. A ticket with many
+    legs and payments thus costs as many rows as it has, not their product.
+    """
+    payments = read_table(spark, folder, "payouts").dropDuplicates(["payout_id"]).where("importo_liquidato_eur > 0")
+    payments = payments.select(clean("id_ticket").alias(KEY), F.col("paid_at").alias("at"), "payout_id", cents_to_eur("importo_liquidato_eur").alias("importo_eur"))
+    times = open_times(read_legs(spark, folder), read_results(spark, folder)).join(payments.select(KEY), KEY, "left_semi")
+    one, lost, endless = F.lit(1), F.col("lost").cast("int"), F.col("until").isNull().cast("int")
+    begins = times.select(KEY, F.col("since").alias("at"), one.alias("n"), lost.alias("n_lost"), endless.alias("endless"), "until")
+    ends = times.where("until is not null").select(KEY, F.col("until").alias("at"), (-one).alias("n"), (-lost).alias("n_lost"))
+    rows = begins.unionByName(ends, allowMissingColumns=True).unionByName(payments, allowMissingColumns=True)
+    so_far = Window.partitionBy(KEY).orderBy(F.asc_nulls_first("at"), F.col("payout_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long")
+    seen = rows.select(
+        "payout_id", F.col(KEY).alias("id_ticket"), F.col("at").alias("paid_at"), "importo_eur", total("n").alias("n_undecided"), total("n_lost").alias("n_lost"),
+        # what ended before can't be the latest end while something is open
+        F.when(total("endless") == 0, F.max("until").over(so_far)).alias("decided_at"),
+    )
+    return seen.where("payout_id is not null and n_undecided > 0")
+
+
+EARLY_PAYOUTS_SQL = f"""WITH {LEGS},
+p AS (SELECT DISTINCT payout_id, {sql_clean('id_ticket')} AS k, paid_at, importo_liquidato_eur AS c FROM payouts WHERE importo_liquidato_eur > 0),
+u AS (SELECT DISTINCT update_id, {sql_clean('id_ticket')} AS k, {sql_clean('betradar_id')} AS bid, {sql_clean('des_scom')} AS market,
+             esito_ts, upper({sql_clean('cod_stato_esito')}) AS o FROM leg_results WHERE cod_stato_esito IS NOT NULL),
+g AS (SELECT k, bid, market, bool_or(outcome IN ('OP', '')) AS stored_open FROM l GROUP BY ALL),
+s AS (SELECT p.payout_id, p.k, p.paid_at, p.c, g.bid, g.market, any_value(stored_open) AS stored_open, count(u.update_id) AS n,
+             arg_max(u.o, (u.esito_ts, u.update_id)) FILTER (WHERE u.esito_ts <= p.paid_at) AS then_o,
+             arg_max(u.o, (u.esito_ts, u.update_id)) AS last_o,
+             min(u.esito_ts) FILTER (WHERE u.esito_ts > p.paid_at AND u.o NOT IN ('OP', '')) AS decided
+      FROM p JOIN g ON g.k = p.k LEFT JOIN u ON u.k = g.k AND u.bid = g.bid AND u.market = g.market GROUP BY ALL)
+SELECT payout_id, k AS id_ticket, paid_at, CAST(c / 100.0 AS DECIMAL(18,2)) AS importo_eur, count(*) AS n_undecided,
+       count(*) FILTER (WHERE last_o = 'LO') AS n_lost, CASE WHEN count(decided) = count(*) THEN max(decided) END AS decided_at
+FROM s WHERE CASE WHEN n = 0 THEN stored_open ELSE coalesce(then_o, 'OP') IN ('OP', '') END GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- copied tickets
 
 
+def _seconds(wall: str) -> Column:
+    """Seconds of a time without zone since 1970, whatever the session's zone."""
+    since = F.col(wall) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return since.cast("interval second").cast("long")
+
+
 def copied_ticket_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of tickets with the same three or more picks, sold within ten minutes of each other to several customers.
 
@@ -151,10 +226,9 @@ def copied_ticket_bursts(spark: SparkSession, folder: str) -> DataFrame:
     )
     heads = header_view(distinct_headers(read_tickets(spark, folder))).withColumn("customer", F.upper("cf"))
     sold = heads.where("sold_at is not null and customer != ''").select(KEY, "sold_at", "customer", "importo_giocato")
-    second = F.unix_seconds(F.col("sold_at").cast("timestamp"))
     slots = (
         sold.join(picks.where("size(picks) >= 3 and not blank"), KEY)
-        .groupBy("picks", F.floor(second / BURST_GAP).alias("slot"), "customer")
+        .groupBy("picks", F.floor(_seconds("sold_at") / BURST_GAP).alias("slot"), "customer")
         .agg(
             F.min(F.struct("sold_at", KEY)).alias("first"),
             F.max("sold_at").alias("last"),
@@ -164,8 +238,7 @@ def copied_ticket_bursts(spark: SparkSession, folder: str) -> DataFrame:
     )
     order = Window.partitionBy("picks").orderBy("slot")
     spans = slots.groupBy("picks", "slot").agg(F.min("first.sold_at").alias("from"), F.max("last").alias("to"))
-    seconds = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
-    gap = seconds("from") - F.lag(seconds("to")).over(order)
+    gap = _seconds("from") - F.lag(_seconds("to")).over(order)
     runs = spans.withColumn("starts", F.when(gap <= BURST_GAP, 0).otherwise(1)).withColumn("run", F.sum("starts").over(order))
     bursts = slots.join(runs.select("picks", "slot", "run"), ["picks", "slot"]).groupBy("picks", "run").agg(
         F.min("first").alias("first"),

@@ -160,7 +160,7 @@ def single_live_repeat_claims(spark: SparkSession, folder: str) -> DataFrame:
     Blank customer codes are left out. The list is bounded by the customer's
     accounts (one claim each), and the per-customer counts combine map-side.
     """
-    claims = single_live_campaign(spark, folder).select(
+    claims = C.single_live(_tables(spark, folder), SINGLE_LIVE).tickets.select(
         F.upper("cf").alias("cf"), "num_conto", "importo_giocato"
     ).where(F.col("cf") != "")
     return (
