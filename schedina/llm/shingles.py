@@ -175,7 +175,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
     same, by_node = Window.partitionBy("signature"), Window.partitionBy("signature").orderBy("node")
     once = rows.withColumn("before", F.lag("node").over(by_node)).where("before is null or before != node").drop("before")
-    met = materialised(once.withColumn("n", F.count("node").over(same)).where("n > 1"), "lists")
+    met = materialised(once.withColumns({"n": F.count("node").over(same), "first": F.min("node").over(same)}).where("n > 1"), "lists")
     long = F.col("n") > LONG_LIST
     spare = met.groupBy("node", "size_class").agg((F.first("need") - F.count_if(long)).alias("spare"))
     met = met.join(spare, ["node", "size_class"])
@@ -187,9 +187,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
     pairs = short.select("size_class", F.explode(F.flatten(F.transform("m", behind))).alias("p")).select("size_class", "p.*")
     pairs = pairs.groupBy("a", "b", "size_class").agg(F.count("a").alias("n"), F.max("least").alias("least")).where("n >= least")
 
-    crowded = met.where(long & (F.col("spare") <= 0)).select("signature", "node")
-    first = crowded.groupBy("signature").agg(F.min("node").alias("first"))
-    return pairs.select("a", "b").unionByName(crowded.join(first, "signature").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    crowded = met.where(long & (F.col("spare") <= 0)).select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    return pairs.select("a", "b").unionByName(crowded)
 
 
 def _search(members: DataFrame, percent: int, tasks: int) -> DataFrame:
