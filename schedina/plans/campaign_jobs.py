@@ -538,8 +538,6 @@ def campaign_settings_batch(spark: SparkSession, folder: str) -> DataFrame:
     from schedina.plans.settings_jobs import valid_settings
 
     promotions = [(n.campaign_id, n.kind, n.settings) for n in valid_settings(spark, folder)]
-    if not promotions:
-        raise ValueError("the settings table holds no valid promotion")
     return C.run_promotions(_tables(spark, folder), promotions)
 
 

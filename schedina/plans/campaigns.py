@@ -369,8 +369,10 @@ def run_promotions(tables: BettingTables, promotions: list) -> DataFrame:
     ``groupBy(ticket)`` over the legs (plus one shared combined-odds table
     when any promotion needs combined odds). Header rows are de-duplicated once;
     rows failing every promotion's header rules travel as a key and a flag.
-    Result: one row per (promotion, qualifying ticket).
+    Result: one row per (promotion, qualifying ticket); none without promotions.
     """
+    if not promotions:
+        return header_view(tables.tickets.withColumn(KEY, F.lit(""))).limit(0).select(F.lit("").alias("campaign_id"), F.lit("").alias("kind"), *BATCH_COLUMNS)
     plans = []
     for i, (cid, kind, settings) in enumerate(promotions):
         where = considered_legs(settings) if kind == "single_live" else None

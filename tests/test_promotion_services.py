@@ -6,11 +6,13 @@ import hmac
 from builders import leg, tables, ticket
 from pyspark.sql import functions as F
 from schedina.plans.campaign_jobs import ACCUMULATOR, accumulator_legs, campaign_settings_batch
-from schedina.plans.delivery_jobs import promotion_report_delivery
+from schedina.plans.campaigns import run_promotions
+from schedina.plans.delivery_jobs import deliver, promotion_report_delivery
 from schedina.plans.forecast_jobs import promotion_take_up_forecast, take_up_scores
 from schedina.plans.sharing_jobs import pseudonymised, pseudonymised_ticket_export
 from schedina.sources.csv_export import read_report_text
 from schedina.sources.tables import BettingTables
+from schedina.sources.tables import BettingTables
 
 
 def test_reports_of_all_promotions(spark, data_dir, scratch):
@@ -26,6 +28,13 @@ def test_reports_of_all_promotions(spark, data_dir, scratch):
     assert {c for c, _ in listed}.isdisjoint(r.campaign_id for r in spark.read.schema("campaign_id string").json(f"{scratch}/not-run").collect())
 
 
+def test_no_promotions_give_empty_tables(spark, data_dir, scratch):
+    t = BettingTables.load(spark, f"{data_dir}/sf0.001")
+    some = run_promotions(t, [("x", "accumulator", ACCUMULATOR)])
+    assert run_promotions(t, []).dtypes == some.dtypes and run_promotions(t, []).count() == 0
+    assert deliver(spark, t, [], scratch).count() == 0
+
+
 def test_pseudonyms(spark, data_dir, scratch):
     # made-up customers
     heads = [ticket("A", cf="abc ", num_conto="7"), ticket("B", cf="ABC", num_conto=" 7"), ticket("C", cf="abd", num_conto="ABC"), ticket("D", cf=" ", num_conto=None)]
