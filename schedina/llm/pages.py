@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from schedina.llm.inputs import read_table
 from schedina.sources.storage import ship_package
 
-#: common function words of English, French, German and Spanish
+#: Common function words of English, French, German and Spanish. A page's own frequent short words count as well.
 STOP_WORDS = frozenset(
     "the of and to in a is that it for on with as was at by this be are from or an have not "
     "le la les de des du et en un une que qui dans pour sur par au aux est il elle avec ne pas "
@@ -41,6 +42,15 @@ BOILERPLATE_NAMES = frozenset(
     "disclaimer footer menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies "
     "reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: words that names of page parts are built with besides, as in ``cookie-banner-wrapper`` but not in ``social-impact``
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box button buttons center col column container content form global google group header "
+    "icons inline inner item items layout left link links list main mobile module outer overlay page panel post posts "
+    "primary right row secondary section sections signup site slot sticky thread title top unit view wrap wrapper".split()
+)
+COMMENT_NAMES = frozenset("comment comments replies reply respond".split())
+#: their ids are mostly places that links lead to
+ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: these hold the page or its article; their names tell of the layout, such as ``with-sidebar`` or ``comments-open``
 HOLDERS = frozenset("html body main article".split())
 #: names of article elements that are comments or teasers, when they stand in an article or in boilerplate
@@ -55,7 +65,7 @@ _MARKUP = re.compile(
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.I | re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 @dataclass
@@ -68,13 +78,23 @@ class Block:
     text: str = ""
 
 
-def _names(attributes: str) -> set[str]:
-    return {w for m in _NAMES.finditer(attributes) for w in re.split("[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+def _named(attributes: str, words: frozenset[str], but: tuple[str, ...] = ()) -> bool:
+    """Whether a class, id or role is made of ``words``, and else of layout words only; attributes in ``but`` don't count."""
+    for m in _NAMES.finditer(attributes):
+        if m[1].lower() not in but:
+            for name in (m[2] or m[3] or m[4] or "").lower().split():
+                parts = set(re.findall("[^\\W\\d_]+", name))
+                if parts & words and parts <= words | LAYOUT_WORDS:
+                    return True
+    return False
 
 
-def _named_boilerplate(attributes: str, in_article: bool) -> bool:
-    names = _names(attributes)
-    return not names.isdisjoint(BOILERPLATE_NAMES) or ("header" in names and not in_article)
+def _named_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in ANCHORS:
+        return _named(attributes, BOILERPLATE_NAMES, but=("id",))
+    if in_article and tag == "section":
+        return _named(attributes, BOILERPLATE_NAMES, but=("id",)) or _named(attributes, COMMENT_NAMES)
+    return _named(attributes, BOILERPLATE_NAMES if in_article else BOILERPLATE_NAMES | {"header"})
 
 
 def blocks(page: str) -> list[Block]:
@@ -114,14 +134,14 @@ def blocks(page: str) -> list[Block]:
                 article = 0
         elif tag and tag not in VOID:
             inner = tag == "article" and (within or (article and holder == "article"))
-            aside = inner and not ASIDES.isdisjoint(_names(m["attributes"]))
+            aside = inner and _named(m["attributes"], ASIDES)
             if tag in ("article", "main") and not aside and not {"article", "main"} & set(within):
                 within.clear()  # an unclosed menu or advert doesn't swallow the article
                 articles += 1
                 article, holder = articles, tag
             if within or aside or tag in BOILERPLATE_TAGS or (tag == "header" and not article):
                 within.append(tag)
-            elif tag not in HOLDERS and _named_boilerplate(m["attributes"], article > 0):
+            elif tag not in HOLDERS and _named_boilerplate(tag, m["attributes"], article > 0):
                 within.append(tag)
         if tag in BLOCKS or bool(within) != now.boilerplate:
             links = links if tag == "a" else 0
@@ -131,16 +151,31 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def judge(block: Block) -> bool | None:
-    """Text (True), boilerplate (False) or undecided, from the block alone."""
+def _words(text: str) -> list[str]:
+    return [w.strip(".,;:!?\"'()[]*#$%&|") for w in text.lower().split()]
+
+
+def function_words(found: list[Block]) -> frozenset[str]:
+    """The stop words, and words of up to three letters that the page's unlinked text repeats, in whatever language."""
+    short = Counter(w for b in found if not (b.boilerplate or b.linked) for w in _words(b.text) if len(w) <= 3 and w.isalpha())
+    return STOP_WORDS | {w for w, n in short.items() if n > 1}
+
+
+def judge(block: Block, stop_words: frozenset[str] = STOP_WORDS) -> bool | None:
+    """Text (True), boilerplate (False) or undecided, from the block alone.
+
+    Text without spaces between words is told by the full stops of its script.
+    """
     size = len(block.text)
     if block.boilerplate:
         return False
     if block.linked > LINK_DENSITY * size:
         return None if block.element else False  # an article may have linked headings and lists of references
-    words = [w.strip(".,;:!?\"'()[]*#$%&|") for w in block.text.lower().split()]
-    dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-    if size >= LONG and len(words) >= SHORT_WORDS and dense:
+    if size < LONG:
+        return None
+    words = _words(block.text)
+    dense = sum(w in stop_words for w in words) >= STOP_DENSITY * len(words)
+    if (len(words) >= SHORT_WORDS and dense) or "\u3002" in block.text:
         return True
     return None
 
@@ -148,7 +183,8 @@ def judge(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """The page's article: its text blocks joined by an empty line; empty if there is none."""
     found = blocks(page or "")
-    first = [judge(b) for b in found]
+    stop_words = function_words(found)
+    first = [judge(b, stop_words) for b in found]
     kept = []
     for way in (1, -1):  # the nearest decided neighbour on each side; boilerplate areas aren't neighbours
         label, article, labels = False, 0, []

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
 from schedina.llm.pages import extract_text, main_text
 
 LONG = "The cat sat on the mat and it was the best of all the days in the year for a cat."
@@ -48,6 +50,58 @@ def test_articles_keep_linked_blocks():
     assert main_text(f"<main>{references}{article}{references}</main>") == f"Head\n\n{LONG}\n\nFirst source\n\nSecond source"
 
 
+def test_names_of_sections_and_headings_do_not_hide_them():
+    inside = (
+        f"<h2 id='social-impact'>Impact</h2><section id='related-work'><p>{LONG} One.</p></section><p class='ad-hoc'>{LONG} Two.</p>"
+        f"<h3 id='comments'>Remarks</h3><p>{LONG} Three.</p>"
+    )
+    text = f"Impact\n\n{LONG} One.\n\n{LONG} Two.\n\nRemarks\n\n{LONG} Three."
+    assert main_text(f"<article><section id='notice'>{inside}</section></article>") == text
+    outside = "".join(
+        f"<{tag} class='{name}'><p>{LONG}</p></{tag}>"
+        for tag, name in [("div", "cookie-banner-wrapper"), ("section", "comments-area"), ("div", "post_share_buttons"), ("ul", "x ad-slot-1")]
+    )
+    assert main_text(f"<article>{inside}{outside}<section id='comments'><p>{LONG}</p></section></article>") == text
+    assert main_text(f"<body><div>{inside}</div>{outside}") == text
+
+
+def test_pages_in_other_languages_without_an_article_element():
+    italian = (
+        "Il gatto era sul tappeto e il cane era in giardino, ma il sole non era ancora alto e la casa era in ombra.",
+        "La mattina il cane va in giardino e il gatto resta in casa, come ha fatto ieri e come fa di solito.",
+    )
+    chinese = "\u732b\u5750\u5728\u57ab\u5b50\u4e0a\uff0c\u72d7\u5728\u82b1\u56ed\u91cc\u3002" * 8
+    menu = "<ul><li><a href='a'>Uno</a></li><li><a href='b'>Due</a></li></ul>"
+    assert main_text(f"{menu}<p>{italian[0]}</p><p>{italian[1]}</p>{menu}") == "\n\n".join(italian)
+    assert main_text(f"{menu}<p>{chinese}</p>{menu}") == chinese
+
+
+class ArticleText(HTMLParser):
+    """Text of the article element, for pages whose articles hold nothing else."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.inside, self.text = False, ""
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        self.inside = self.inside or tag == "article"
+        self.text += " " if tag in ("p", "br", "h1") else ""
+
+    def handle_endtag(self, tag):
+        self.inside = self.inside and tag != "article"
+
+    def handle_data(self, data):
+        self.text += data if self.inside else ""
+
+
+def test_sample_pages_give_the_text_of_their_article_elements(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    for page in pages.collect():
+        assert got[page.page_id].split() == ArticleText(page.html or "").text.split()
+
+
 def test_rows_stay_and_odd_pages_are_empty(spark):
     rows = [(1, "u", None, 0), (1, "u", None, 0), (None, None, "", 0), (2, "u", "<nav>a</nav", 0), (3, None, "<" * 9000, 0)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
