@@ -39,12 +39,16 @@ def latest_outcomes(results: DataFrame) -> DataFrame:
 
 
 def merge_outcomes(legs: DataFrame, results: DataFrame) -> DataFrame:
-    """Every leg row (repeats kept), cleaned, carrying its latest known outcome.
+    """Every leg row (repeats kept), cleaned, carrying the outcome of its latest update in the feed rows ``results``."""
+    return carry_outcomes(legs, latest_outcomes(results))
+
+
+def carry_outcomes(legs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every leg row (repeats kept), cleaned, carrying its outcome of ``latest`` (one row a leg name), else its own.
 
     The join key is the whole leg name, so a hot event spreads over its
     tickets and markets rather than landing in one task.
     """
-    latest = latest_outcomes(results)
     named = legs.select("*", *leg_name())
     j = named.join(latest, NAME, "left")
     return j.select(

@@ -1,4 +1,4 @@
-"""Applying the leg outcome feed to the legs (batch)."""
+"""Applying the leg outcome feed to the legs."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from schedina.functions import norm
 from schedina.plans import campaigns as C
 from schedina.plans.campaign_jobs import COMBO_OUTCOMES
 from schedina.plans.sqlparts import COMBO_WHERE, HEADERS, LEGS, clean
+from schedina.sources.storage import materialised
 from schedina.sources.tables import BettingTables, read_legs, read_results
+from schedina.streaming.sources import Changelog, read_latest, run_available, state_dir, stream_table
 
 _LATEST_SQL = f"""latest AS (
   SELECT {clean('id_ticket')} AS nt, {clean('betradar_id')} AS ne, {clean('des_scom')} AS nm,
@@ -22,8 +24,39 @@ _LATEST_SQL = f"""latest AS (
 
 
 def leg_result_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Every leg row, cleaned, carrying the outcome of its latest feed update (else its own)."""
-    return RS.merge_outcomes(read_legs(spark, folder), read_results(spark, folder))
+    """Every leg row, cleaned, carrying the outcome of its latest feed update (else its own).
+
+    Each run applies the feed files that have come since the last one, writes
+    the merged legs as a new table and returns it. The latest outcome of every
+    leg name is kept between runs, so a run that was stopped goes on where it
+    was, and updates applied twice change nothing. :func:`updates_without_leg`
+    lists the updates that name no leg.
+    """
+    base = _merge_folder(spark, folder)
+    legs = read_legs(spark, folder)
+    outcomes, aside = Changelog(f"{base}/outcomes"), Changelog(f"{base}/aside")
+
+    def apply(feed: DataFrame, batch_id: int) -> None:
+        updates = feed.where("cod_stato_esito is not null")
+        outcomes(RS.latest_outcomes(updates), batch_id)
+        aside(RS.unmatched_updates(legs, updates), batch_id)
+
+    run_available(stream_table(spark, folder, "leg_results").writeStream.foreachBatch(apply), f"{base}/checkpoint")
+    latest = read_latest(spark, f"{base}/outcomes", RS.NAME, by=["updated_at", "update_id"])
+    return materialised(RS.carry_outcomes(legs, latest), "merged-legs")
+
+
+def updates_without_leg(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed updates applied by :func:`leg_result_merge` that name no leg, one row per ``update_id``.
+
+    An update leaves the list once its leg arrives.
+    """
+    aside = read_latest(spark, f"{_merge_folder(spark, folder)}/aside", ["update_id"])
+    return RS.unmatched_updates(read_legs(spark, folder), aside)
+
+
+def _merge_folder(spark: SparkSession, folder: str) -> str:
+    return state_dir(spark, "leg_result_merge", folder)
 
 
 LEG_RESULT_MERGE_SQL = f"""WITH {LEGS}, {_LATEST_SQL}

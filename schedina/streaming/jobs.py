@@ -144,7 +144,9 @@ def ticket_settlement_completion(spark: SparkSession, folder: str) -> DataFrame:
     )
     settled = materialised(settled, "settled")
     told = f"{state_dir(spark, 'settlement', folder)}/settled"
-    new = settled if kind_of_path(spark, told) is None else settled.join(spark.read.parquet(told), "id_ticket", "left_anti")
+    new = settled
+    if kind_of_path(spark, told):  # with its schema, as a stopped first run leaves a folder without a table
+        new = settled.join(spark.read.schema(settled.schema).parquet(told), "id_ticket", "left_anti")
     new.write.mode("append").parquet(told)
     return settled
 

@@ -62,11 +62,11 @@ class Changelog:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(f"{self.path}/changes")
+        batch.write.mode("append").parquet(f"{self.path}/changes/{BATCH}={batch_id}")  # an empty batch leaves its schema
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of a changelog: per key, the row of the latest batch.
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Current table of a changelog: per key, the row with the greatest ``by``, else of the latest batch.
 
     The table is kept as a snapshot named after the last batch in it. A call
     merges only newer batches into the last snapshot and writes the next one,
@@ -79,12 +79,15 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
             last = max(last, int(name.split("-")[1]))
     new = spark.read.parquet(changes).where(F.col(BATCH) > last)
     newest = new.agg(F.max(BATCH)).first()[0]
+    if newest is None and last < 0:  # nothing but empty batches so far
+        return new.drop(BATCH)
     if newest is None:
         return spark.read.parquet(_snapshot(spark, snapshots, last)).drop(BATCH)
     if last >= 0:
         new = new.unionByName(spark.read.parquet(_snapshot(spark, snapshots, last)))
     values = [c for c in new.columns if c not in keys and c != BATCH]
-    latest = F.max(F.struct(F.col(BATCH).cast("bigint").alias(BATCH), *[F.col(c) for c in values])).alias("_w")
+    rest = [F.col(c) for c in values if c not in by]
+    latest = F.max(F.struct(*by, F.col(BATCH).cast("bigint").alias(BATCH), *rest)).alias("_w")
     table = new.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*values, BATCH]])
     target = f"{snapshots}/upto-{newest}-{uuid.uuid4().hex[:8]}"
     table.write.parquet(target)

@@ -5,12 +5,17 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 import oracle
+from builders import leg, ticket, write_tables
+from schedina.plans import result_jobs as RJ
+from schedina.sources.schemas import SCHEMAS
 from schedina.streaming import jobs as ST
+from schedina.streaming.sources import state_dir
 
 
 def _split(src: str, dst_dir: str, parts: int, order: str | None, reverse: bool = False) -> list[str]:
@@ -58,6 +63,7 @@ FEED_JOBS = [
     (ST.settled_legs_tumbling, ST.SETTLED_LEGS_TUMBLING_SQL),
     (ST.late_result_quarantine, ST.LATE_RESULT_QUARANTINE_SQL),
     (ST.ticket_settlement_completion, ST.TICKET_SETTLEMENT_COMPLETION_SQL),
+    (RJ.leg_result_merge, RJ.LEG_RESULT_MERGE_SQL),
 ]
 
 
@@ -74,6 +80,45 @@ def test_feed_jobs_resume_after_stop(spark, data_dir, scratch, job, sql, reverse
     _check(spark, scratch, job, sql)  # running again with nothing new changes nothing
 
 
+def _add_updates(spark, folder: str, *updates: tuple) -> None:
+    """Add one made-up feed file of ``update_id, id_ticket, betradar_id, outcome, hour``."""
+    values = lambda n, t, e, o, h: dict(
+        update_id=n, id_ticket=t, betradar_id=e, des_scom="1X2", cod_stato_esito=o,
+        esito_ts=datetime(2026, 5, 3, h), received_at=datetime(2026, 5, 3, h, 1),
+    )
+    schema = SCHEMAS["leg_results"]
+    rows = [tuple(values(*u).get(f.name) for f in schema) for u in updates]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/leg_results.parquet")
+
+
+def test_merged_outcomes_keep_the_latest_update_and_set_others_aside(spark, scratch):
+    write_tables(spark, scratch, [ticket("T1")], [leg("T1"), leg("T1"), leg("T1", betradar_id="2", cod_stato_esito="op")])
+    outcomes = lambda: sorted((r.betradar_id, r.cod_stato_esito) for r in RJ.leg_result_merge(spark, scratch).collect())
+    aside = lambda: sorted(r.update_id for r in RJ.updates_without_leg(spark, scratch).collect())
+    _add_updates(spark, scratch)
+    assert (outcomes(), aside()) == ([("1", "WI"), ("1", "WI"), ("2", "OP")], [])
+    _add_updates(spark, scratch, (5, "T1", "1", "LO", 12), (6, "T9", "1", "WI", 12), (7, "T1", "2", None, 12), (6, "T9", "1", "WI", 12))
+    assert (outcomes(), aside()) == ([("1", "LO"), ("1", "LO"), ("2", "OP")], [6])
+    # an older update and one applied before change nothing; of updates at one time the greater id counts
+    _add_updates(spark, scratch, (8, "T1", "1", "AN", 11), (5, "T1", "1", "LO", 12), (3, "T1", "1", "AN", 12), (9, "T8", "1", "WI", 9))
+    assert (outcomes(), aside()) == ([("1", "LO"), ("1", "LO"), ("2", "OP")], [6, 9])
+    spark.createDataFrame([tuple(leg("T8")[f.name] for f in SCHEMAS["ticket_legs"])], SCHEMAS["ticket_legs"]).write.mode("append").parquet(
+        f"{scratch}/ticket_legs.parquet"
+    )
+    assert aside() == [6]
+
+
+def test_settlement_goes_on_after_a_stop_in_its_first_write(spark, scratch):
+    write_tables(spark, scratch, [ticket("T1")], [leg("T1", cod_stato_esito="OP"), leg("T2", cod_stato_esito="OP")])
+    _add_updates(spark, scratch, (1, "T1", "1", "WI", 12))
+    told = f"{state_dir(spark, 'settlement', scratch)}/settled"
+    os.makedirs(f"{told}/_temporary/0")  # what a stopped write leaves
+    assert [r.id_ticket for r in ST.ticket_settlement_completion(spark, scratch).collect()] == ["T1"]
+    _add_updates(spark, scratch, (2, "T2", "1", "LO", 13))
+    assert ST.ticket_settlement_completion(spark, scratch).count() == 2
+    assert sorted(r.id_ticket for r in spark.read.parquet(told).collect()) == ["T1", "T2"]
+
+
 TICKET_JOBS = [
     (ST.live_first_ticket_stream, ST.LIVE_FIRST_TICKET_STREAM_SQL),
     (ST.campaign_incremental_refresh, ST.CAMPAIGN_INCREMENTAL_REFRESH_SQL),
