@@ -11,6 +11,8 @@ code after words that always introduce phone numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,23 +50,60 @@ LOOSE_FORMS = {
 }
 
 ROUNDS, TRUST, SEEDS = 3, 0.8, 5
+PIECE = 2048  # code points of a text that are masked together
 
 _SPANS = "array<struct<start:int,end:int,word:string,before:string>>"
 
 
-def located(text: Column, form: str) -> Column:
-    """Every match of ``form`` from left to right: ``start, end, word`` and the text ``before`` it."""
-    between = F.split(text, form, -1)
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("word"), between.alias("gap"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often, and in whatever loop, it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda total, v: total + v)
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["gap"])
-        end = start + F.length(m["word"])
-        span = F.struct(start.alias("start"), end.alias("end"), m["word"].alias("word"), F.right(m["gap"], F.lit(80)).alias("before"))
-        return F.when(m["word"].isNull(), state).otherwise(F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(found, start, step, lambda state: state["spans"])
+def _cut(values: Column, size: int) -> Column:
+    """``values``, which aren't empty, in arrays of ``size``."""
+    starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / size).cast("int"))
+    return F.transform(starts, lambda i: F.slice(values, i * size + 1, F.lit(size)))
+
+
+def located(text: Column, form: str, block: int = 64) -> Column:
+    """Every match of ``form`` from left to right: ``start, end, word`` and the text ``before`` it.
+
+    A match ends where the lengths up to it add up to. They are summed by
+    blocks and blocks of blocks first, so that texts with very many matches
+    take little more than linear time.
+    """
+    between = F.split(text, form, -1)
+    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("word"), between.alias("gap"))
+    matches = F.transform(
+        found,
+        lambda m: F.struct(
+            m["word"].alias("word"), F.right(m["gap"], F.lit(80)).alias("before"), F.length(m["word"]).alias("length"),
+            (F.length(m["gap"]) + F.coalesce(F.length(m["word"]), F.lit(0))).alias("step"),
+        ),
+    )
+    sums = lambda values: F.transform(_cut(values, block), _sum)
+
+    def spans(matches: Column, steps: Column, blocks: Column, wide: Column) -> Column:
+        def span(m: Column, i: Column) -> Column:
+            b, w = F.floor(i / block).cast("int"), F.floor(i / block**2).cast("int")
+            before = _sum(F.slice(wide, F.lit(1), w)) + _sum(F.slice(blocks, w * block + 1, b - w * block))
+            end = before + _sum(F.slice(steps, b * block + 1, i - b * block + 1))
+            return F.struct((end - m["length"]).alias("start"), end.alias("end"), m["word"].alias("word"), m["before"].alias("before"))
+
+        return F.transform(F.slice(matches, F.lit(1), F.size(matches) - 1), span)  # the last one is the text's end
+
+    return _with(
+        matches,
+        lambda m: _with(
+            F.transform(m, lambda x: x["step"]),
+            lambda steps: _with(sums(steps), lambda blocks: _with(sums(blocks), lambda wide: spans(m, steps, blocks, wide))),
+        ),
+    )
 
 
 def luhn(digits: Column) -> Column:
@@ -110,10 +149,17 @@ def scan(docs: DataFrame) -> DataFrame:
 
     kinds = [valid_spans(rank, kind) for rank, kind in enumerate(FORMS)]
     rows = rows.select("row_id", "doc_id", F.array_sort(F.concat(*kinds)).alias("base"), "mention")
-    apart = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    reach = lambda spans: F.struct(
+        spans[0]["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("spans")
+    )
     identifier = lambda m: m["word"].contains("@") | (F.length(F.regexp_replace(m["word"], "[^0-9]", "")) >= 5)
+    # a mention is compared with the spans of those blocks only that reach it
+    apart = lambda blocks: F.filter(
+        "mention", lambda m: identifier(m) & ~F.exists(blocks, lambda b: meet(m, b) & F.exists(b["spans"], lambda s: meet(m, s)))
+    )
     mentions = F.transform(
-        F.filter("mention", lambda m: identifier(m) & apart(m)),
+        F.when(F.size("base") == 0, F.filter("mention", identifier)).otherwise(_with(F.transform(_cut(F.col("base"), 256), reach), apart)),
         lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["word"].alias("word"), _introduction(m["before"]).alias("context")),
     )
     return rows.select("row_id", "doc_id", "base", mentions.alias("mentions"))
@@ -202,16 +248,23 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("_row", F.xxhash64(docs["doc_id"], F.coalesce(docs["text"], F.lit(""))))
     text = keyed["text"]
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        mark = F.concat(F.lit("["), s["kind"], F.lit("]"))
-        new = F.struct(s["end"].alias("at"), F.array_append(F.array_append(state["parts"], gap), mark).alias("parts"))
-        longer = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["parts"].alias("parts"))
-        return F.when(s["start"] >= state["at"], new).otherwise(longer)
+    def part(piece: Column, i: Column) -> Column:
+        """A piece of the text with its spans masked; the mark of a span stands in the piece where it starts."""
+        first = i * PIECE
+
+        def step(state: Column, s: Column) -> Column:
+            gap = F.substring(piece, state["at"] - first + 1, s["start"] - state["at"])
+            mark = F.concat(F.lit("["), s["kind"], F.lit("]"))
+            new = F.struct(s["end"].alias("at"), F.concat(state["text"], gap, mark).alias("text"))
+            longer = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["text"].alias("text"))
+            return F.when(s["start"] >= state["at"], new).otherwise(longer)
+
+        here = F.filter(found["_spans"], lambda s: (s["start"] < first + PIECE) & (s["end"] > first))
+        rest = lambda state: F.concat(state["text"], F.substring(piece, state["at"] - first + 1, F.lit(PIECE)))
+        return F.aggregate(here, F.struct(first.alias("at"), F.lit("").alias("text")), step, rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    masked = F.when(found["_spans"].isNull(), text).otherwise(F.aggregate(found["_spans"], start, step, rest))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    masked = F.when(found["_spans"].isNull(), text).otherwise(F.array_join(F.transform(pieces, part), ""))
     joined = keyed.join(found, keyed["_row"] == found["row_id"], "left")
     return joined.select(*[masked.alias("text") if c == "text" else keyed[c] for c in docs.columns])
 

@@ -51,6 +51,20 @@ def test_forms_equal_plain_expressions(spark, odd_docs):
     assert spans(find_personal_data(docs).collect(), "base") == Counter((r.doc_id, plain_spans(r.text)) for r in docs.collect())
 
 
+def test_texts_with_very_many_finds(spark):
+    # made-up addresses, numbers and cards, over many blocks of finds and pieces of text
+    words = [(f"10.0.{i % 250}.{i % 199}", f"{i}é", "4111-1111-1111-1111 7.7.7.7", "a.b@c.de")[i % 4] for i in range(30_000)]
+    text = " ".join(words)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_personal_data(docs).collect()
+    assert spans(found, "base") == Counter({(1, plain_spans(text)): 1})
+    want, at = [], 0
+    for s in found[0].spans:  # spans that overlap are masked once
+        want += [text[at : s.start], f"[{s.kind}]"] if s.start >= at else []
+        at = max(at, s.end)
+    assert mask_personal_data(docs).first().text == "".join(want) + text[at:]
+
+
 def test_contexts_add_identifiers_of_other_forms(spark):
     # made-up numbers: "reach me" always comes before phone numbers, "order number" before others
     rows = [(i, f"You can reach me +1 555 010 {1000 + i} today. My order number 77{i}123 came.") for i in range(8)]
