@@ -5,7 +5,8 @@ text's prefix end in one certain last token, and which one depends only on the
 last tokens of the few shorter prefixes that a piece can still span. That
 bounded history is the transducer's state. Reading a character gives the next
 state and the change in the number of tokens, so counting is one pass that
-never builds tokens. States are worked out when first met and kept.
+never builds tokens. States are worked out when first met and kept, up to a
+number of transitions; then all but the present state are worked out anew.
 
 Where a word ends and a space begins no piece can continue, so the transducer
 is back in its first state there. A stretch between two such points always
@@ -30,7 +31,8 @@ from schedina.sources.storage import ship_package
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 20  # stretches whose counts a worker keeps
+MOVES = 1 << 18  # transitions that a worker keeps
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NEVER = float("inf")
 
@@ -83,13 +85,26 @@ class Transducer:
 
     START = (("", None, 0),)
 
-    def __init__(self, pieces: Pieces):
+    def __init__(self, pieces: Pieces, most_moves: int = MOVES):
         self.pieces = pieces
+        self.most_moves = most_moves
         self.open = {p[:i] for p in pieces.rank for i in range(1, len(p))}
+        self.forget()
+
+    def forget(self) -> None:
+        """Go back to the first state as the only one."""
         self.states = {self.START: 0}
         self.histories = [self.START]
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.n_moves = 0
+
+    def _state(self, history: tuple) -> int:
+        if history not in self.states:
+            self.states[history] = len(self.histories)
+            self.histories.append(history)
+            self.moves.append({})
+        return self.states[history]
 
     def _follows(self, last: str | None, piece: str) -> bool:
         """Whether ``last`` and ``piece`` stay two tokens, because no merge across their border ever comes first."""
@@ -116,11 +131,7 @@ class Transducer:
         if end is None:  # not in the vocabulary: one token for each of its bytes
             return 0, len(char.encode())
         history = (*((text, last, count - end[1]) for text, last, count in spans), ("", end[0], 0))
-        if history not in self.states:
-            self.states[history] = len(self.histories)
-            self.histories.append(history)
-            self.moves.append({})
-        return self.states[history], end[1]
+        return self._state(history), end[1]
 
     def run(self, text: str) -> int:
         """Number of tokens of ``text``, whose spaces are written as SPACE."""
@@ -129,6 +140,11 @@ class Transducer:
         for char in text:
             move = moves[state].get(char)
             if move is None:
+                if self.n_moves >= self.most_moves:
+                    history = self.histories[state]
+                    self.forget()
+                    state, moves = self._state(history), self.moves
+                self.n_moves += 1
                 move = moves[state][char] = self._move(state, char)
             state = move[0]
             total += move[1]
@@ -146,7 +162,6 @@ class StretchCounts(dict):
         if len(stretch) <= 64:
             if len(self) >= REMEMBERED:  # keeps a long-lived worker's memory bounded
                 self.clear()
-                self.transducer = Transducer(self.transducer.pieces)
             self[stretch] = n
         return n
 

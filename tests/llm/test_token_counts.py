@@ -30,6 +30,15 @@ def test_counts_equal_the_library_on_random_texts_whole_and_in_chunks():
         assert count_text(text, counts, chunk_chars=rnd.randint(1, 9)) == want, text
 
 
+def test_text_without_spaces_keeps_few_transitions():
+    pieces, sp, rnd = read_pieces(tokenizer_file(MODEL)), library(), random.Random(6)
+    words = [p for p in pieces.rank if p.isalpha()]
+    text = "".join(rnd.choice(words) for _ in range(20_000))
+    transducer = Transducer(pieces, most_moves=5000)
+    assert count_text(text, StretchCounts(transducer)) == len(sp.encode(text))
+    assert sum(map(len, transducer.moves)) <= 5000 and len(transducer.histories) <= 5002
+
+
 def test_every_row_keeps_its_count(spark, odd_docs):
     sp = library()
     got = count_tokens(odd_docs, tokenizer_file(MODEL), limit=100).collect()
