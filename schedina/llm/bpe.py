@@ -29,8 +29,8 @@ from schedina.sources.storage import ship_package
 WIDE_SPACE = "\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: a word with the white space before it; after a wide space, further white space belongs to the same run
 WORD = rf"\s*+\S++(?:(?<=[{WIDE_SPACE}])\s++\S*+)*+|\s++"
-#: words kept between tasks, and rows handled at a time; both bound a worker's memory
-REMEMBERED, ROWS = 1 << 19, 2000
+#: words kept between tasks, and words or ids handled at a time; both bound a worker's memory
+REMEMBERED, ITEMS = 1 << 19, 1 << 17
 
 
 class WordIds(dict):
@@ -55,10 +55,17 @@ class WordIds(dict):
         return [self[w] for w in words]
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sizes(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], lists: str) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose ``lists`` hold about ITEMS items; a longer list is in a part of few rows."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
+        part = np.cumsum(_sizes(batch.column(lists)), dtype=np.int64) // ITEMS
+        borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(borders, borders[1:]):
+            yield batch.slice(start, end - start)
 
 
 def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -76,7 +83,7 @@ def _ids_of_lists(words: pa.ListArray, table: WordIds) -> pa.LargeListArray:
     at = coded.indices.to_numpy(zero_copy_only=False)
     taken = sizes[at]
     before = np.concatenate([[0], np.cumsum(taken)])
-    borders = np.concatenate([[0], np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy(zero_copy_only=False))])
+    borders = np.concatenate([[0], np.cumsum(_sizes(words))])
     values = flat[_gather((np.cumsum(sizes) - sizes)[at], taken)]
     return pa.LargeListArray.from_arrays(pa.array(before[borders], pa.int64()), pa.array(values, pa.int32()))
 
@@ -98,7 +105,7 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         kept = shared.value  # one object in each Python worker, so later tasks find the words of earlier ones
         if "words" not in kept:
             kept["words"] = WordIds(kept["vocabulary"])
-        for batch in _parts(batches):
+        for batch in _parts(batches, "ids"):
             ids = _ids_of_lists(batch.column(batch.num_columns - 1), kept["words"]).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
 
@@ -134,11 +141,11 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces.value, pa.large_binary())
-        for batch in _parts(batches):
+        for batch in _parts(batches, "ids"):
             ids = batch.column("ids")
             joined = table.take(pc.list_flatten(ids))
             at = np.frombuffer(joined.buffers()[1], np.int64)[: len(joined) + 1]
-            borders = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))])
+            borders = np.concatenate([[0], np.cumsum(_sizes(ids))])
             content, ends = memoryview(joined.buffers()[2] or b""), at[borders]
             texts = [str(content[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
