@@ -41,9 +41,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids; ``text`` is what the ids decode to."""
+    """Documents with their token ids; ``text`` is what the ids decode to.
+
+    The ids are written before they are decoded, so that an executor holds the workers of one step at a time.
+    """
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    return decode(encode(docs, vocabulary), vocabulary)
+    return decode(materialised(encode(docs, vocabulary), "token-ids"), vocabulary)
 
 
 STAGES = [
