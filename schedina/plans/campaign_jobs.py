@@ -66,6 +66,15 @@ def exact_combo_campaign(spark: SparkSession, folder: str) -> DataFrame:
     return _delivered(spark, folder, "exact_combo", EXACT_COMBO)
 
 
+def exact_combo_of_rows(tickets: DataFrame, legs: DataFrame) -> DataFrame:
+    """The exact-combo ticket report for rows of any source, such as a database query.
+
+    Numbers may be text in any notation; what can't be read counts as null. An
+    error names every column that the two inputs lack.
+    """
+    return C.exact_combo(BettingTables.from_frames(tickets, legs), EXACT_COMBO).tickets
+
+
 def exact_combo_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Every leg of each exact-combo ticket with its header, ordered by sale time."""
     return C.exact_combo(_tables(spark, folder), EXACT_COMBO).legs

@@ -12,7 +12,6 @@ from schedina.plans.forecast_jobs import promotion_take_up_forecast, take_up_sco
 from schedina.plans.sharing_jobs import pseudonymised, pseudonymised_ticket_export
 from schedina.sources.csv_export import read_report_text
 from schedina.sources.tables import BettingTables
-from schedina.sources.tables import BettingTables
 
 
 def test_reports_of_all_promotions(spark, data_dir, scratch):
