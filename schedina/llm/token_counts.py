@@ -32,7 +32,7 @@ from schedina.sources.storage import ship_package
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
 REMEMBERED = 1 << 20  # stretches whose counts a worker keeps
-MOVES = 1 << 18  # transitions that a worker keeps
+MOVES = 1 << 19  # transitions that a worker keeps, and as many pairs of pieces
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NEVER = float("inf")
 
@@ -89,6 +89,7 @@ class Transducer:
         self.pieces = pieces
         self.most_moves = most_moves
         self.open = {p[:i] for p in pieces.rank for i in range(1, len(p))}
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -96,7 +97,8 @@ class Transducer:
         self.states = {self.START: 0}
         self.histories = [self.START]
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
-        self.pairs: dict[tuple[str, str], bool] = {}
+        if len(self.pairs) > self.most_moves:
+            self.pairs.clear()
         self.n_moves = 0
 
     def _state(self, history: tuple) -> int:
