@@ -6,17 +6,19 @@ the longest match in a language's text; text in that language needs few, long
 phrases. The language with the fewest phrases for each character wins.
 
 The automata are small fixed tables, fitted once and sent to every task. A task
-advances all its documents together, one character at a time.
+advances many blocks of text together, one character at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from schedina.llm.inputs import read_table
 from schedina.sources.storage import ship_package
@@ -26,6 +28,8 @@ UNKNOWN = "und"
 TRAIN_TEXTS, TRAIN_CHARS = 64, 40_000
 #: long texts are parsed in blocks; a phrase ends with its block
 BLOCK_CHARS = 2048
+#: rows and blocks handled together; both bound a worker's memory
+ROWS, BLOCKS = 512, 2048
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -114,12 +118,18 @@ class Parser:
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases each text is parsed into, one column per language."""
-        cut = [(i, t[k : k + BLOCK_CHARS]) for i, t in enumerate(texts) for k in range(0, len(t), BLOCK_CHARS)]
-        cut.sort(key=lambda b: -len(b[1]))
+        total = np.zeros((len(texts), len(self.roots)), np.int64)
+        blocks = ((i, t[k : k + BLOCK_CHARS]) for i, t in enumerate(texts) for k in range(0, len(t), BLOCK_CHARS))
+        while cut := sorted(islice(blocks, BLOCKS), key=lambda b: -len(b[1])):
+            np.add.at(total, np.array([i for i, _ in cut], np.int64), self._counted(cut))
+        return total
+
+    def _counted(self, cut: list[tuple[int, str]]) -> np.ndarray:
+        """Phrases of each block, for blocks of falling length."""
         sizes = np.array([len(b) for _, b in cut], np.int64)
         codes = self.classes[np.frombuffer("".join(b for _, b in cut).encode("utf-32-le", "replace"), np.uint32)]
         starts = np.cumsum(sizes) - sizes
-        active = len(cut) - np.searchsorted(sizes[::-1], np.arange(sizes[0] if len(cut) else 0), "right")
+        active = len(cut) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
         roots = np.array(self.roots, np.int32)
         state = np.tile(roots, (len(cut), 1))
         count = np.ones((len(cut), len(roots)), np.int64)
@@ -130,9 +140,7 @@ class Parser:
             count[:n] += ended
             again = self._moved(roots, char)  # the next phrase starts with this character
             state[:n] = np.where(ended, np.where(again == 0, roots, again), moved)
-        total = np.zeros((len(texts), len(roots)), np.int64)
-        np.add.at(total, np.array([i for i, _ in cut], np.int64), count)
-        return total
+        return count
 
 
 def fit(labelled: DataFrame, texts: int = TRAIN_TEXTS, chars: int = TRAIN_CHARS) -> Parser | None:
@@ -175,27 +183,29 @@ def predict(docs: DataFrame, parser: Parser | None) -> DataFrame:
     """
     ship_package()
     docs = docs.drop("lang_pred", "score")
+    text_at = docs.columns.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(parser and vars(parser))
 
-    def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value and object.__new__(Parser)
         if known:
             vars(known).update(shared.value)
-        for batch in batches:
-            lang, score = [UNKNOWN] * len(batch), np.zeros(len(batch))
-            at = np.flatnonzero(batch.pop("_letters").to_numpy(bool))
+        for batch in (b.slice(start, ROWS) for b in batches for start in range(0, b.num_rows, ROWS)):
+            lang, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
+            at = np.flatnonzero(batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False))
             if known and len(at):
-                texts = batch["text"].iloc[at].tolist()
+                texts = batch.column(text_at).take(pa.array(at)).to_pylist()
                 rate = known.phrases(texts) / np.array([len(t) for t in texts])[:, None]
                 best = rate.argmin(axis=1)
                 weight = (rate.min(axis=1, keepdims=True) / rate) ** 8
                 for i, b, s in zip(at, best, 1 / weight.sum(axis=1)):
                     lang[i], score[i] = known.languages[b], s
-            yield batch.assign(lang_pred=lang, score=score)
+            found = [pa.array(lang, pa.string()), pa.array(score, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*batch.schema.names[:-1], "lang_pred", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.withColumn("_letters", letters).mapInPandas(predicted, f"{names}, lang_pred string, score double")
+    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return docs.withColumn("_letters", letters).mapInArrow(predicted, T.StructType([*docs.schema, *found]))
 
 
 def held_out() -> F.Column:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from schedina.llm.inputs import read_table
@@ -61,3 +62,13 @@ def test_odd_rows(spark, odd_docs):
     assert {r.lang_pred for r in predict(odd_docs, None).collect()} == {"und"}
     empty = odd_docs.selectExpr("doc_id", "text", "'x' lang").limit(0)
     assert identify_languages(empty).count() == 0
+
+
+def test_many_texts_take_little_memory():
+    parser = Parser({"x": "abcabd", "y": "xyzxyw"})
+    texts = ["abxy" * (BLOCK_CHARS // 4)] * 10_000
+    tracemalloc.start()
+    counts = parser.phrases(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6 and np.array_equal(counts, np.repeat(parser.phrases(texts[:1]), len(texts), axis=0))
