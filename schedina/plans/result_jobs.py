@@ -34,16 +34,21 @@ def leg_result_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = _merge_folder(spark, folder)
     legs = read_legs(spark, folder)
-    outcomes, aside = Changelog(f"{base}/outcomes"), Changelog(f"{base}/aside")
+    outcomes, aside = Changelog(f"{base}/outcomes"), Changelog(f"{base}/without-leg")
 
     def apply(feed: DataFrame, batch_id: int) -> None:
-        updates = feed.where("cod_stato_esito is not null")
-        outcomes(RS.latest_outcomes(updates), batch_id)
-        aside(RS.unmatched_updates(legs, updates), batch_id)
+        outcomes(RS.latest_outcomes(feed), batch_id)
 
     run_available(stream_table(spark, folder, "leg_results").writeStream.foreachBatch(apply), f"{base}/checkpoint")
     latest = read_latest(spark, f"{base}/outcomes", RS.NAME, by=["updated_at", "update_id"])
-    return materialised(RS.carry_outcomes(legs, latest), "merged-legs")
+    merged = materialised(RS.carry_outcomes(legs, latest), "merged-legs", compression="zstd")
+    updated = merged.where("updated_at is not null")  # an update's leg is among these, so the others aren't shuffled again
+
+    def set_aside(feed: DataFrame, batch_id: int) -> None:
+        aside(RS.unmatched_updates(updated, feed.where("cod_stato_esito is not null")), batch_id)
+
+    run_available(stream_table(spark, folder, "leg_results").writeStream.foreachBatch(set_aside), f"{base}/without-leg-checkpoint")
+    return merged
 
 
 def updates_without_leg(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +56,7 @@ def updates_without_leg(spark: SparkSession, folder: str) -> DataFrame:
 
     An update leaves the list once its leg arrives.
     """
-    aside = read_latest(spark, f"{_merge_folder(spark, folder)}/aside", ["update_id"])
+    aside = read_latest(spark, f"{_merge_folder(spark, folder)}/without-leg", ["update_id"])
     return RS.unmatched_updates(read_legs(spark, folder), aside)
 
 

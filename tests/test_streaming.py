@@ -12,6 +12,7 @@ import pytest
 
 import oracle
 from builders import leg, ticket, write_tables
+from schedina.operators import results as RS
 from schedina.plans import result_jobs as RJ
 from schedina.sources.schemas import SCHEMAS
 from schedina.streaming import jobs as ST
@@ -108,6 +109,15 @@ def test_merged_outcomes_keep_the_latest_update_and_set_others_aside(spark, scra
     assert aside() == [6]
 
 
+def test_updates_meet_only_legs_that_carry_one(spark, scratch, monkeypatch):
+    write_tables(spark, scratch, [ticket("T1")], [leg("T1"), leg("T2"), leg("T3")])
+    _add_updates(spark, scratch, (1, "T1", "1", "LO", 12), (2, "T9", "1", "WI", 12))
+    met, unmatched = [], RS.unmatched_updates
+    monkeypatch.setattr(RS, "unmatched_updates", lambda legs, updates: met.extend(r.id_ticket for r in legs.collect()) or unmatched(legs, updates))
+    RJ.leg_result_merge(spark, scratch)
+    assert met == ["T1"] and [r.update_id for r in RJ.updates_without_leg(spark, scratch).collect()] == [2]
+
+
 def test_settlement_goes_on_after_a_stop_in_its_first_write(spark, scratch):
     write_tables(spark, scratch, [ticket("T1")], [leg("T1", cod_stato_esito="OP"), leg("T2", cod_stato_esito="OP")])
     _add_updates(spark, scratch, (1, "T1", "1", "WI", 12))
