@@ -147,8 +147,9 @@ HAVING bool_and(l.comp_norm IN ('7759', '5374', '9513'))"""
 
 def single_market_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets whose legs all share one market, '1X2 FINALE' or 'DOPPIA CHANCE'."""
-    rule = R.single_market_in(["1X2 FINALE", "DOPPIA CHANCE"])
-    return _rule_tickets(spark, folder, [], [rule]).select("id_ticket", F.col("market_hi").alias("mercato"))
+    markets = ["1X2 FINALE", "DOPPIA CHANCE"]
+    name = F.element_at(F.array(*[F.lit(m) for m in markets]), F.col("market_hi").cast("int"))
+    return _rule_tickets(spark, folder, [], [R.single_market_in(markets)]).select("id_ticket", name.alias("mercato"))
 
 
 SINGLE_MARKET_TICKETS_SQL = f"""WITH {HEADERS}, {LEGS}

@@ -95,6 +95,12 @@ def test_single_market(spark):
     assert ids(_qualify(spark, ts, legs, [], [R.single_market_in(["A", "B"])])) == {"AA"}
 
 
+def test_legs_are_not_sorted_to_compare_markets(spark):
+    rule = R.single_market_in(["A", "B"])
+    found = P.profile(prepared_legs(tables(spark, [], [leg("T")]).legs), rule.measures)
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_min_odds_all_legs(spark):
     cases = {"OK": (150, 150), "LOW": (149, 300), "ONENULL": (None, 200), "ALLNULL": (None, None)}
     ts = [ticket(k) for k in cases]
