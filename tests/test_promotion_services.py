@@ -6,9 +6,10 @@ import hmac
 from builders import leg, tables, ticket
 from pyspark.sql import functions as F
 from schedina.plans.campaign_jobs import ACCUMULATOR, accumulator_legs, campaign_settings_batch
-from schedina.plans.campaigns import run_promotions
+from schedina.plans.campaigns import RUNNERS, run_promotions
 from schedina.plans.delivery_jobs import deliver, promotion_report_delivery
 from schedina.plans.forecast_jobs import promotion_take_up_forecast, take_up_scores
+from schedina.plans.settings import ExactComboSettings, NamedSettings
 from schedina.plans.sharing_jobs import pseudonymised, pseudonymised_ticket_export
 from schedina.sources.csv_export import read_report_text
 from schedina.sources.tables import BettingTables
@@ -27,6 +28,23 @@ def test_reports_of_all_promotions(spark, data_dir, scratch):
     assert {c for c, _ in listed}.isdisjoint(r.campaign_id for r in spark.read.schema("campaign_id string").json(f"{scratch}/not-run").collect())
 
 
+def test_a_promotion_works_on_the_rows_of_its_own_tickets(spark, scratch, monkeypatch):
+    heads = [ticket("A", num_eventi=1), ticket("B", num_eventi=1), ticket("B", num_eventi=1), ticket("C", num_eventi=2)]
+    legs = [leg(" A ", betradar_id="1"), leg("B", betradar_id="2"), leg("B ", betradar_id="3"), leg("C", betradar_id="1"), leg("C", betradar_id="2")]
+    given, reports = {}, RUNNERS["exact_combo"]
+
+    def run(own, settings):
+        given[settings.event_ids] = [sorted(r.id_ticket.strip() for r in t.collect()) for t in (own.tickets, own.legs)]
+        return reports(own, settings)
+
+    monkeypatch.setitem(RUNNERS, "exact_combo", run)
+    sets = {"one": ("1",), "two": ("1", "2"), "none": ("9",)}
+    promotions = [NamedSettings(name, "exact_combo", ExactComboSettings(event_ids=ids)) for name, ids in sets.items()]
+    listed = {(r.campaign_id, r.report): r.n_rows for r in deliver(spark, tables(spark, heads, legs), promotions, scratch).collect()}
+    assert given == {("1",): [["A"], ["A"]], ("1", "2"): [["C"], ["C", "C"]], ("9",): [[], []]}
+    assert listed == {("one", "tickets"): 1, ("one", "legs"): 1, ("two", "tickets"): 1, ("two", "legs"): 2, ("none", "tickets"): 0, ("none", "legs"): 0}
+
+
 def test_no_promotions_give_empty_tables(spark, data_dir, scratch):
     t = BettingTables.load(spark, f"{data_dir}/sf0.001")
     some = run_promotions(t, [("x", "accumulator", ACCUMULATOR)])
