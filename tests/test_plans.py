@@ -22,7 +22,7 @@ def test_no_python_in_plan(spark, data_dir, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
-@pytest.mark.parametrize("name", ["campaign_payout_exposure"])
+@pytest.mark.parametrize("name", ["campaign_payout_exposure", "outlet_promotion_share"])
 def test_legs_of_all_promotions_are_aggregated_without_a_sort(spark, data_dir, name):
     plan = jobs()[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "SortAggregate" in line and "count" in line]
