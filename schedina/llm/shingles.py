@@ -45,6 +45,8 @@ CLASS_WIDTH = 1.6
 BLOCK, BLOCK_SHINGLES, SHARED = 2000, 1_000_000, 20
 #: tables of up to this many rows of a few numbers are sent to every task
 FEW_ROWS = 2_000_000
+#: texts described at a time; bounds a worker's memory
+ROWS = 512
 
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -56,6 +58,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The batches in parts of up to ROWS rows, each after its first row's place in the batch."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield start, batch.iloc[start : start + ROWS]
+
+
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct shingles of ``size`` words, letters A-Z in lower case."""
     lowered = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string()).fill_null("")))
@@ -249,15 +258,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     ship_package()
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows, seen = [], set()
-            for s in shingle_sets(batch.pop("text").tolist(), size):
+        seen: set[int] = set()
+        for start, batch in in_parts(batches):
+            rows, seen = [], seen if start else set()
+            for s in shingle_sets(batch["text"].tolist(), size):
                 node = int(_mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None
                 found = part_signatures(s, percent) if len(s) and node not in seen else []  # copies say the same
                 seen.add(node)
                 rows.append((len(s), node, [{"size_class": c, "need": need, "signatures": sig} for c, need, sig in found]))
             found = pd.DataFrame(rows, columns=["n_shingles", "node", "classes"], index=batch.index)
-            yield pd.concat([batch, found.astype({"node": "Int64"})], axis=1)
+            yield pd.concat([batch.drop(columns="text"), found.astype({"node": "Int64"})], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select(F.xxhash64(docs["doc_id"], docs["text"]).alias("row_id"), "doc_id", "text")
@@ -271,8 +281,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     wanted = one_row.join(blocks, "cluster")
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(shingles=[s.view(np.int64) for s in shingle_sets(batch.pop("text").tolist(), size)])
+        for _, batch in in_parts(batches):
+            yield batch.drop(columns="text").assign(shingles=[s.view(np.int64) for s in shingle_sets(batch["text"].tolist(), size)])
 
     texts = keyed.select("row_id", "text").join(_small(wanted), "row_id").select("cluster", "blocks", "node", "text")
     members = texts.mapInPandas(whole_sets, "cluster long, blocks int, node long, shingles array<long>")

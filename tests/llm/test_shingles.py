@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from schedina.llm.inputs import read_table
-from schedina.llm.shingles import document_groups, keep_one, part_signatures, similar_groups
+from schedina.llm.shingles import ROWS, document_groups, in_parts, keep_one, part_signatures, similar_groups
 
 
 def plain_sets(texts: dict, size: int) -> dict:
@@ -80,6 +81,11 @@ def test_sets_of_any_size_have_signatures_to_meet_by():
             assert all(need > 0 for _, need, _ in part_signatures(np.unique(rnd.integers(0, 2**63, n).astype(np.uint64)), percent))
 
 
+def test_batches_are_described_in_parts():
+    batches = [pd.DataFrame({"text": ["a"] * n}) for n in (ROWS + 3, 2)]
+    assert [(start, len(part)) for start, part in in_parts(iter(batches))] == [(0, ROWS), (ROWS, 3), (0, 2)]
+
+
 def test_odd_rows(spark, odd_docs):
     got = similar_groups(odd_docs, 4, 85).collect()
     assert len(got) == odd_docs.count()
