@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from schedina.cli import jobs
@@ -26,3 +28,10 @@ def test_no_python_in_plan(spark, data_dir, name):
 def test_legs_of_all_promotions_are_aggregated_without_a_sort(spark, data_dir, name):
     plan = jobs()[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "SortAggregate" in line and "count" in line]
+
+
+@pytest.mark.parametrize("name", ["campaign_payout_exposure"])
+def test_odds_are_not_gathered_in_memory_before_the_shuffle(spark, data_dir, name):
+    # An aggregation by ticket and odds would hold nearly every leg of an input split.
+    plan = jobs()[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and not re.findall(r"Aggregate\(keys=\[[^\]]*odds", plan)
