@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from schedina.functions import norm
 from schedina.operators import profile as P
 from schedina.operators import rules as R
-from schedina.operators.headers import KEY, distinct_headers, header_view
+from schedina.operators.headers import KEY, distinct_headers, header_view, ticket_parts
 from schedina.operators.legs import prepared_legs
 from schedina.plans import campaigns as C
 from schedina.plans.exports import export_campaign, report_folder
@@ -578,11 +578,12 @@ def outlet_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
     hot outlet sends one row per task to the shuffle, and the join meets one
     row per outlet.
     """
+    tickets = _tables(spark, folder).tickets
     qualifying = campaign_settings_batch(spark, folder).groupBy("nome_commerciale", "campaign_id", "kind").agg(
         F.count(F.lit(1)).alias("n_qualifying")
     )
     outlets = (
-        header_view(distinct_headers(_tables(spark, folder).tickets))
+        header_view(distinct_headers(tickets, parts=ticket_parts(tickets)))
         .groupBy("nome_commerciale")
         .agg(F.count(F.lit(1)).alias("n_tickets"))
     )
