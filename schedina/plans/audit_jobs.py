copied_ticket_bursts drops one-customer runs before matching tickets with runs

Symptom: the job shuffled about ten times the size of its input, and most of that was tickets whose selection only one customer played.
Evidence: on ten times the sf0.1 tables (0.08 GB), 565,004 tickets went through seven shuffles keyed by their selection; only 6,560 of them belong to a burst.
Fix: each ten-minute slot keeps its least and greatest customer, so runs of a single customer are dropped before tickets are joined with runs; tickets are no longer summed up by slot and customer in a shuffle of its own first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 1145 s, shuffle 8.42 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 7222 -> 5048 s, shuffle 51.26 -> 27.36 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 361 -> 369 MB; with hot keys, at 1 GB of input CPU 1595 -> 1043 s, shuffle 8.22 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 403 -> 503 MB.

@@ -216,9 +216,9 @@ def _seconds(wall: str) -> Column:
 def copied_ticket_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of tickets with the same three or more picks, sold within ten minutes of each other to several customers.
 
-    Tickets of one selection and ten-minute slot are always in one run, so they
-    are summed up first; only slots are then put in order, however popular a
-    selection is.
+    Tickets of one selection and ten-minute slot are always in one run, so only
+    slots are put in order, however popular a selection is. Most selections are
+    one customer's: their runs are dropped before tickets are matched with runs.
     """
     legs = read_legs(spark, folder).select(clean("id_ticket").alias(KEY), clean("betradar_id").alias("event"), norm("des_scom").alias("market"))
     picks = legs.groupBy(KEY).agg(
@@ -226,29 +226,23 @@ def copied_ticket_bursts(spark: SparkSession, folder: str) -> DataFrame:
     )
     heads = header_view(distinct_headers(read_tickets(spark, folder))).withColumn("customer", F.upper("cf"))
     sold = heads.where("sold_at is not null and customer != ''").select(KEY, "sold_at", "customer", "importo_giocato")
-    slots = (
-        sold.join(picks.where("size(picks) >= 3 and not blank"), KEY)
-        .groupBy("picks", F.floor(_seconds("sold_at") / BURST_GAP).alias("slot"), "customer")
-        .agg(
-            F.min(F.struct("sold_at", KEY)).alias("first"),
-            F.max("sold_at").alias("last"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("importo_giocato").alias("stake"),
-        )
+    tickets = sold.join(picks.where("size(picks) >= 3 and not blank"), KEY).withColumn("slot", F.floor(_seconds("sold_at") / BURST_GAP))
+    slots = tickets.groupBy("picks", "slot").agg(
+        F.min("sold_at").alias("from"), F.max("sold_at").alias("to"), F.min("customer").alias("least"), F.max("customer").alias("greatest")
     )
-    order = Window.partitionBy("picks").orderBy("slot")
-    spans = slots.groupBy("picks", "slot").agg(F.min("first.sold_at").alias("from"), F.max("last").alias("to"))
+    order, run = Window.partitionBy("picks").orderBy("slot"), Window.partitionBy("picks", "run")
     gap = _seconds("from") - F.lag(_seconds("to")).over(order)
-    runs = spans.withColumn("starts", F.when(gap <= BURST_GAP, 0).otherwise(1)).withColumn("run", F.sum("starts").over(order))
-    bursts = slots.join(runs.select("picks", "slot", "run"), ["picks", "slot"]).groupBy("picks", "run").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last_sold_at"),
-        F.sum("n").alias("n_tickets"),
+    runs = slots.withColumn("starts", F.when(gap <= BURST_GAP, 0).otherwise(1)).withColumn("run", F.sum("starts").over(order))
+    several = runs.withColumn("several", F.min("least").over(run) != F.max("greatest").over(run)).where("several")
+    bursts = tickets.join(several.select("picks", "slot", "run"), ["picks", "slot"]).groupBy("picks", "run").agg(
+        F.min(F.struct("sold_at", KEY)).alias("first"),
+        F.max("sold_at").alias("last_sold_at"),
+        F.count(F.lit(1)).alias("n_tickets"),
         F.count_distinct("customer").alias("n_customers"),
-        F.coalesce(F.sum("stake"), F.lit(0)).cast("decimal(28,2)").alias("stake_eur"),
+        F.coalesce(F.sum("importo_giocato"), F.lit(0)).cast("decimal(28,2)").alias("stake_eur"),
     )
     events = F.array_join(F.array_distinct(F.transform("picks", lambda p: p["event"])), ",")
-    return bursts.where("n_customers >= 2").select(
+    return bursts.select(
         F.col(f"first.{KEY}").alias("first_ticket"), F.col("first.sold_at").alias("first_sold_at"), "last_sold_at", events.alias("events"),
         "n_tickets", "n_customers", "stake_eur",
     )

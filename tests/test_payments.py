@@ -46,3 +46,24 @@ def test_bursts_do_not_depend_on_the_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r.first_ticket, r.n_tickets, r.n_customers) for r in rows] == [("A", 2, 2)]
+
+
+def test_bursts_of_one_customer_are_left_out_and_customers_count_once(spark, scratch):
+    # made-up tickets: (ticket, minute of the sale, customer)
+    sold = [("A", 8, "X"), ("B", 9, "x "), ("C", 19, "Y"), ("D", 29, "X")]  # one run over three ten-minute slots
+    sold += [("E", 45, "X"), ("F", 50, "X"), ("G", 55, None), ("H", 55, " ")]  # one customer; others unknown
+    heads = [ticket(k, data_ora_vend=f"20260502 10:{m:02}:00", cf=c) for k, m, c in sold]
+    heads += [heads[0], ticket("I", data_ora_vend="20260502 10:56:00", cf="Y"), ticket("I", data_ora_vend="20260502 10:56:00", cf="Z"), ticket("J", data_ora_vend=None, cf="Y")]
+    legs = [leg(h["id_ticket"], betradar_id=e) for h in heads for e in "213"]
+    legs += [leg(k, betradar_id=e) for k in ("K", "L") for e in ("1", "2", None)]
+    heads += [ticket("K", cf="X", data_ora_vend="20260502 10:00:00"), ticket("L", cf="Y", data_ora_vend="20260502 10:00:00")]
+    rows = copied_ticket_bursts(spark, write_tables(spark, scratch, heads, legs)).collect()
+    assert [(r.first_ticket, r.first_sold_at.minute, r.last_sold_at.minute, r.events, r.n_tickets, r.n_customers, r.stake_eur) for r in rows] == [
+        ("A", 8, 29, "1,2,3", 4, 2, 40)
+    ]
+
+
+def test_selections_are_shuffled_for_runs_and_their_totals_only(spark, data_dir):
+    # by slot, by selection, and twice for the totals of runs with several customers
+    plan = copied_ticket_bursts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(picks") == 4
