early_payouts finds all undecided times of a leg in one pass over its updates

Symptom: the job shuffled about ten times the size of its input and read the legs and the outcome feed several times.
Evidence: the plan held the legs four times and the feed six times, since first and later undecided times, their begins and their ends each computed them anew; on ten times the sf0.1 tables (0.08 GB) three of these readings shuffled 123 to 125 MB of leg names each.
Fix: one window over each leg's updates gives the time before the first update and every time it was opened again, which are joined with the legs once; begins and ends come from the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1984 -> 559 s, shuffle 8.94 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.54 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7862 -> 2559 s, shuffle 54.06 -> 13.64 GB, spill 11.34 -> 5.50 GB, read 7.79 -> 3.24 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1463 -> 582 s, shuffle 8.57 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.53 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -145,24 +145,21 @@ def open_times(legs: DataFrame, results: DataFrame) -> DataFrame:
     ``lost`` says that the leg was lost in the end. Legs of one name are one leg. Without
     updates it is undecided for good if any of its rows is.
     """
-    undecided = lambda outcome: F.col(outcome).isin("OP", "")
     stored = legs.groupBy(*leg_name()).agg(F.max(norm("cod_stato_esito").isin("OP", "")).alias("stored_open"))
     updates = results.where("cod_stato_esito is not null").select("update_id", *leg_name(), "esito_ts", norm("cod_stato_esito").alias("outcome"))
-    updates = updates.dropDuplicates([*NAME, "update_id"]).withColumn("open", undecided("outcome"))
+    updates = updates.withColumn("open", F.col("outcome").isin("OP", ""))
     later_first = Window.partitionBy(*NAME).orderBy(F.desc("esito_ts"), F.desc("update_id"))
-    decided = F.when(~F.col("open"), F.col("esito_ts"))
-    reopened = (
-        updates.withColumn("until", F.min(decided).over(later_first.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("was_open", F.lead("open", 1, True).over(later_first))
-        .where("open and not was_open")
-        .select(*NAME, "esito_ts", "until")
+    this_and_later = later_first.rowsBetween(Window.unboundedPreceding, 0)
+    # A leg is open before its first update and from each one that opens it again; repeats of an update open nothing.
+    opened = (
+        updates.withColumn("was_open", F.lead("open").over(later_first))
+        .withColumn("until", F.min(F.when(~F.col("open"), F.col("esito_ts"))).over(this_and_later))
+        .withColumn("lost", F.first("outcome").over(this_and_later) == "LO")
+        .where("was_open is null or (open and not was_open)")
+        .select(*NAME, F.when(F.col("was_open").isNotNull(), F.col("esito_ts")).alias("since"), "until", "lost")
     )
-    latest = F.max(F.struct("esito_ts", "update_id", "outcome"))["outcome"] == "LO"
-    known = updates.groupBy(*NAME).agg(F.min(decided).alias("first"), latest.alias("lost"), F.lit(True).alias("updated"))
-    named = stored.join(known, NAME, "left").where("updated or stored_open").withColumn("lost", F.coalesce("lost", F.lit(False)))
-    at_first = named.select(F.col(NAME[0]).alias(KEY), F.lit(None).cast("timestamp").alias("since"), F.col("first").alias("until"), "lost")
-    again = named.join(reopened, NAME).select(F.col(NAME[0]).alias(KEY), F.col("esito_ts").alias("since"), "until", "lost")
-    return at_first.unionByName(again)
+    times = stored.join(opened, NAME, "left").where("lost is not null or stored_open")
+    return times.select(F.col(NAME[0]).alias(KEY), "since", "until", F.coalesce("lost", F.lit(False)).alias("lost"))
 
 
 def early_payouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,13 +169,17 @@ def early_payouts(spark: SparkSession, folder: str) -> DataFrame:
     running totals tell what was open at a payment. A ticket with many
     legs and payments thus costs as many rows as it has, not their product.
     """
-    payments = read_table(spark, folder, "payouts").dropDuplicates(["payout_id"]).where("importo_liquidato_eur > 0")
+    paid = read_table(spark, folder, "payouts")
+    payments = paid.dropDuplicates(["payout_id"]).where("importo_liquidato_eur > 0")
     payments = payments.select(clean("id_ticket").alias(KEY), F.col("paid_at").alias("at"), "payout_id", cents_to_eur("importo_liquidato_eur").alias("importo_eur"))
-    times = open_times(read_legs(spark, folder), read_results(spark, folder)).join(payments.select(KEY), KEY, "left_semi")
-    one, lost, endless = F.lit(1), F.col("lost").cast("int"), F.col("until").isNull().cast("int")
-    begins = times.select(KEY, F.col("since").alias("at"), one.alias("n"), lost.alias("n_lost"), endless.alias("endless"), "until")
-    ends = times.where("until is not null").select(KEY, F.col("until").alias("at"), (-one).alias("n"), (-lost).alias("n_lost"))
-    rows = begins.unionByName(ends, allowMissingColumns=True).unionByName(payments, allowMissingColumns=True)
+    keys = paid.where("importo_liquidato_eur > 0").select(clean("id_ticket").alias(KEY))
+    times = open_times(read_legs(spark, folder), read_results(spark, folder)).join(keys, KEY, "left_semi")
+    # each time is counted in where it begins and out where it ends
+    change = F.stack(F.lit(2), F.col("since"), F.lit(1), F.col("until"), F.lit(-1)).alias("at", "n")
+    changes = times.select(KEY, "until", "lost", change).where("n = 1 or at is not null").select(
+        KEY, "at", "n", (F.col("lost").cast("int") * F.col("n")).alias("n_lost"), F.col("until").isNull().cast("int").alias("endless"), "until"
+    )
+    rows = changes.unionByName(payments, allowMissingColumns=True)
     so_far = Window.partitionBy(KEY).orderBy(F.asc_nulls_first("at"), F.col("payout_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long")
     seen = rows.select(

@@ -35,6 +35,21 @@ def test_early_payouts_step_by_step(spark, scratch):
     }
 
 
+def test_repeated_updates_and_updates_of_one_moment_in_early_payouts(spark, scratch):
+    # made-up updates: number 2 comes three times, 4 and 5 share a moment, so 5 counts from then on
+    updates = [(1, "A", "1", "WI", 2), *[(2, "A", "1", "OP", 4)] * 3, (3, "A", "1", " op", 5), (5, "A", "1", "", 7), (4, "A", "1", "LO", 7), (6, "A", "1", "LO", 9)]
+    updates += [(7, "B", "1", "OP", 3), (7, "B", "1", "OP", 3), (8, " B", "1", "OP", 5)]
+    payouts = [(10 + h, "A", 100, h) for h in range(1, 10)] + [(20, "B", 100, 4), (20, "B", 100, 4), (21, "B", None, 4)]
+    folder = written(spark, scratch, [leg("A"), leg("B"), leg("B", cod_stato_esito="OP"), leg("C", cod_stato_esito="OP")], updates, payouts)
+    got = {r.payout_id: (r.n_undecided, r.n_lost, r.decided_at and r.decided_at.hour) for r in early_payouts(spark, folder).collect()}
+    assert got == {11: (1, 1, 2), 14: (1, 1, 7), 15: (1, 1, 7), 16: (1, 1, 7), 17: (1, 1, 9), 18: (1, 1, 9), 20: (1, 0, None)}
+
+
+def test_early_payouts_read_legs_and_updates_once(spark, data_dir):
+    plan = early_payouts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/ticket_legs.parquet") == plan.count("/leg_results.parquet") == 1
+
+
 def test_bursts_do_not_depend_on_the_time_zone(spark, scratch):
     # made-up tickets around the end of summer time
     sold = {"A": "20261025 02:59:00", "B": "20261025 03:01:00", "C": "20261025 03:12:00"}
